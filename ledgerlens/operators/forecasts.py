@@ -194,7 +194,7 @@ def category_spend_frame(signals: DataFrame, shares: DataFrame) -> tuple[DataFra
 
 
 def category_spend_models(
-    split: DataFrame, categories: list[str], trees: int = 200, seed: int = 42, parallel: int = 4
+    split: DataFrame, categories: list[str], trees: int = 200, seed: int = 42, parallel: int = 8
 ) -> DataFrame:
     """One regressor per category (200 trees, rate 0.05, depth 5); predictions for the test rows."""
     feats = [*LAG1_FEATURES, *[f"cat_{i}" for i in range(len(categories))]]

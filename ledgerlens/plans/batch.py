@@ -22,6 +22,7 @@ from ledgerlens.operators import (
     signals,
 )
 from ledgerlens.operators.features import UM
+from ledgerlens.plans import store
 from ledgerlens.plans.context import Stages
 from ledgerlens.sources import decode_stage
 
@@ -295,8 +296,11 @@ def amount_spikes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _isolation(s: Stages) -> DataFrame:
-    enc = anomalies.anomaly_feature_encoding(s.ledger_nb).where(F.col("type") == "Expense")
-    return isolation_forest.isolation_anomalies(enc, anomalies.ANOMALY_FEATURES)
+    def build() -> DataFrame:
+        enc = anomalies.anomaly_feature_encoding(s.ledger_nb).where(F.col("type") == "Expense")
+        return isolation_forest.isolation_anomalies(enc, anomalies.ANOMALY_FEATURES)
+
+    return store.stage(s.spark, "isolation", [s.path("ledger_raw")], build, (200, 256, 0.03, 42))
 
 
 def isolation_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -321,9 +325,15 @@ def user_feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     return Stages(spark, base_dir).vectors
 
 
+def _clusters(s: Stages) -> DataFrame:
+    return store.stage(
+        s.spark, "personas", [s.path("ledger_raw")], lambda: personas.persona_clusters(s.vectors), (3, 10, 42)
+    )
+
+
 def persona_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user, one of three k-means personas."""
-    return personas.persona_clusters(Stages(spark, base_dir).vectors)
+    return _clusters(Stages(spark, base_dir))
 
 
 # --- forecasts -----------------------------------------------------------------------
@@ -384,7 +394,27 @@ def category_spend_models(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forecast_scores(s: Stages) -> tuple[DataFrame, DataFrame]:
-    """Scores for every row with lag-1 features, and the held-out test rows with truths."""
+    """Scores for every row with lag-1 features, and the held-out test rows with truths.
+
+    Both tables are kept as stages, so the models train once per input.
+    """
+    inputs = [s.path("ledger_raw")]
+    scored = store.stage(s.spark, "forecast-scored", inputs, lambda: _fit_and_score(s)[0], "gbt-300-250-200")
+    test = store.stage(s.spark, "forecast-test", inputs, lambda: _fit_and_score(s)[1], "gbt-300-250-200")
+    return scored, test
+
+
+_FITTED: dict[str, tuple[DataFrame, DataFrame]] = {}
+
+
+def _fit_and_score(s: Stages) -> tuple[DataFrame, DataFrame]:
+    key = s.path("ledger_raw")
+    if key not in _FITTED:
+        _FITTED[key] = _train_and_score(s)
+    return _FITTED[key]
+
+
+def _train_and_score(s: Stages) -> tuple[DataFrame, DataFrame]:
     from ledgerlens.session import checkpoint_dir
 
     checkpoint_dir(s.spark)
@@ -401,9 +431,7 @@ def forecast_scores(s: Stages) -> tuple[DataFrame, DataFrame]:
         return forecasts.apply_risk(risk, out, feats)
 
     frame = forecasts.training_frame(s.signals).na.drop(subset=list(feats))
-    scored = score(frame)
-    test = score(split.where(F.col("is_test")))
-    return scored, test
+    return score(frame), score(split.where(F.col("is_test")))
 
 
 def spend_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -472,7 +500,7 @@ def declared_profiles(s: Stages) -> DataFrame:
 def model_sections(s: Stages) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Anomalies, segments, peer comparison and forecast outlook from the trained models."""
     anomaly_table = _anomaly_table(s)
-    clusters = personas.persona_clusters(s.vectors)
+    clusters = _clusters(s)
     segments = clusters.join(personas.segment_descriptions(clusters, s.vectors), "persona_cluster")
     peers = personas.peer_comparison(clusters, s.vectors)
     scored, _ = forecast_scores(s)
