@@ -410,15 +410,16 @@ _FITTED: dict[str, tuple[DataFrame, DataFrame]] = {}
 def _fit_and_score(s: Stages) -> tuple[DataFrame, DataFrame]:
     key = s.path("ledger_raw")
     if key not in _FITTED:
-        _FITTED[key] = _train_and_score(s)
+        _FITTED[key] = train_and_score(s.signals)
     return _FITTED[key]
 
 
-def _train_and_score(s: Stages) -> tuple[DataFrame, DataFrame]:
+def train_and_score(signal_table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Train the spend, savings and risk models; score every row with lag-1 features and the test rows."""
     from ledgerlens.session import checkpoint_dir
 
-    checkpoint_dir(s.spark)
-    split = _split(s).checkpoint(eager=True)
+    checkpoint_dir(signal_table.sparkSession)
+    split = forecasts.training_split(forecasts.training_frame(signal_table)).checkpoint(eager=True)
     train = split.where(~F.col("is_test"))
     spend = forecasts.fit_spend_model(train)
     savings = forecasts.fit_savings_model(train)
@@ -430,7 +431,7 @@ def _train_and_score(s: Stages) -> tuple[DataFrame, DataFrame]:
         out = forecasts.apply_model(savings, out, feats, "pred_next_savings")
         return forecasts.apply_risk(risk, out, feats)
 
-    frame = forecasts.training_frame(s.signals).na.drop(subset=list(feats))
+    frame = forecasts.training_frame(signal_table).na.drop(subset=list(feats))
     return score(frame), score(split.where(F.col("is_test")))
 
 
