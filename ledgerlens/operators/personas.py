@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.operators.signals import NUMERIC_SIGNAL_COLUMNS, SIGNAL_CTES
+
 VECTOR_STATS = ("mean", "median", "std", "max")
 EXCLUDED_FROM_VECTORS = (
     "week_id",
@@ -218,3 +220,31 @@ def peer_comparison(personas: DataFrame, vectors: DataFrame) -> DataFrame:
         ],
     )
     return out
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------
+
+VECTOR_SOURCE_COLUMNS = tuple(c for c in NUMERIC_SIGNAL_COLUMNS if c not in EXCLUDED_FROM_VECTORS)
+
+
+def _vector_aggs() -> str:
+    parts = []
+    for c in VECTOR_SOURCE_COLUMNS:
+        x = f"CAST({c} AS DOUBLE)"
+        parts += [
+            f"coalesce(avg({x}), 0.0) AS {c}_mean",
+            f"coalesce(median({x}), 0.0) AS {c}_median",
+            f"coalesce(stddev_samp({x}), 0.0) AS {c}_std",
+            f"coalesce(max({x}), 0.0) AS {c}_max",
+        ]
+    return ",\n    ".join(parts)
+
+
+VECTOR_CTES = SIGNAL_CTES + f""",
+vectors AS (
+  SELECT user_id,
+    {_vector_aggs()}
+  FROM signals WHERE user_id IS NOT NULL GROUP BY user_id
+)"""
+
+USER_FEATURE_VECTORS_SQL = f"WITH {VECTOR_CTES}\nSELECT * FROM vectors"

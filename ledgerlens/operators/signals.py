@@ -199,6 +199,45 @@ COMP_COLUMNS = (
 )
 SIGNAL_COLUMNS = PATTERN_COLUMNS + RULE_FLAGS + STAT_COLUMNS + COMP_COLUMNS
 
+# Numeric (non-boolean) columns of the signal table, in table order.
+NUMERIC_SIGNAL_COLUMNS = (
+    "total_spending",
+    "total_income",
+    "savings_rate",
+    "monthly_avg_transaction_amount",
+    "income_3m_cv",
+    "merchant_concentration",
+    "recurring_expense_total",
+    "recurring_to_spend_ratio",
+    "cash_vs_digital_ratio",
+    "avg_daily_spend",
+    "avg_weekend_fraction",
+    "mean_daily_spend",
+    "std_daily_spend",
+    "spike_threshold",
+    "spike_count",
+    "max_spike_spend",
+    "overspend_category_count",
+    "top_overspend_share_change",
+    "prev_total_spending",
+    "spend_change_pct",
+    "stat_spend_zscore",
+    "stat_income_zscore",
+    "stat_savings_zscore",
+    "stat_spike_intensity",
+    "comp_prev_spending",
+    "comp_spending_change_pct",
+    "comp_prev_income",
+    "comp_income_change_pct",
+    "comp_category_shift_count",
+    "comp_prev_cash_ratio",
+    "comp_cash_ratio_change",
+    "comp_weekend_share",
+    "comp_prev_weekend_share",
+    "comp_trend_3mo",
+    "comp_trend_strength",
+)
+
 
 def user_month_signals(
     monthly: DataFrame, daily: DataFrame, shares: DataFrame, t: Thresholds = DEFAULTS
