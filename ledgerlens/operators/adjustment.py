@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_MONTHLY_INCOME, STUDENT_INCOME_BELOW
 from ledgerlens.functions import PLAIN_DECIMAL, parse_plain_decimal
+from ledgerlens.operators.cleaning import LEDGER_CTES
 from ledgerlens.operators.features import UM
 
 _NUM = "decimal(38,6)"
@@ -323,3 +324,108 @@ def assemble_ledger(
     step = cap_overspend(step)
     step = attach_month_income(step)
     return add_income_first_balance(step, earner_types(accounts))
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------
+
+_PARSES = "regexp_full_match({x}, '[+-]?[0-9]+(\\.[0-9]+)?')"
+
+ACCOUNT_CTES = f"""
+acc AS (
+  SELECT user_id, profile.age AS age, profile.occupation AS occupation, profile.monthly_income AS declared,
+    profile.persona_label AS persona_label, transactions,
+    coalesce({_PARSES.format(x="profile.monthly_income")}, false) AS declared_parses,
+    list_filter(coalesce(transactions, []),
+      lambda t: t.type = 'income' AND coalesce({_PARSES.format(x="t.amount")}, false)) AS seed_income_rows
+  FROM accounts
+),
+income AS (
+  SELECT *,
+    CASE WHEN declared_parses THEN CAST(trunc(TRY_CAST(declared AS DECIMAL(38,6))) AS BIGINT)
+         WHEN len(seed_income_rows) > 0
+           THEN CAST(trunc(list_sum(list_transform(seed_income_rows, lambda t: TRY_CAST(t.amount AS DECIMAL(38,6))))) AS BIGINT)
+         ELSE 30000 END AS monthly_income,
+    CASE WHEN declared_parses THEN 'declared' WHEN len(seed_income_rows) > 0 THEN 'transactions'
+         ELSE 'default' END AS income_source
+  FROM acc
+),
+earners AS (
+  SELECT *,
+    CASE WHEN declared IS NOT NULL AND NOT declared_parses THEN 'freelancer'
+         WHEN coalesce(contains(lower(occupation), 'student'), false) OR monthly_income < 20000 THEN 'student'
+         ELSE 'salaried' END AS earner_type
+  FROM income
+),
+people AS (
+  SELECT *, earner_type = 'freelancer' OR coalesce(contains(lower(occupation), 'freelanc'), false) AS is_freelancer
+  FROM earners
+)"""
+
+DECLARED_INCOME_SQL = f"WITH {ACCOUNT_CTES}\nSELECT user_id, monthly_income, income_source FROM people"
+EARNER_TYPES_SQL = f"WITH {ACCOUNT_CTES}\nSELECT user_id, earner_type, is_freelancer FROM people"
+ACCOUNTS_FLATTEN_SQL = f"""WITH {ACCOUNT_CTES},
+flat AS (
+  SELECT user_id, age, occupation, monthly_income, declared, declared_parses, persona_label,
+    generate_subscripts(transactions, 1) - 1 AS txn_index, unnest(transactions) AS t
+  FROM people
+)
+SELECT user_id, CAST(txn_index AS INTEGER) AS txn_index, age, occupation, monthly_income,
+  declared IS NOT NULL AND NOT declared_parses AS is_variable_income, t.date AS date,
+  CAST(CASE WHEN t.type = 'expense' THEN -1 ELSE 1 END
+       * abs(CASE WHEN coalesce({_PARSES.format(x="t.amount")}, false) THEN TRY_CAST(t.amount AS DECIMAL(18,2)) ELSE 0 END)
+       AS DECIMAL(18,2)) AS amount,
+  t.type AS type, t.category AS category, t.merchant AS merchant, t.payment_mode AS payment_mode,
+  coalesce(t.recurring, false) AS recurring, t.day_type AS day_type,
+  coalesce(persona_label, 'base_template') AS persona_label
+FROM flat"""
+
+_MONTH_CTES = LEDGER_CTES + """,
+month_rows AS (
+  SELECT *,
+    coalesce(sum(-amount) FILTER (WHERE amount < 0) OVER (PARTITION BY user_id, year_month), 0) AS m_spend,
+    coalesce(sum(amount) FILTER (WHERE amount > 0) OVER (PARTITION BY user_id, year_month), 0) AS m_income
+  FROM ledger WHERE user_id IS NOT NULL
+)"""
+
+MONTH_INCOME_ATTACH_SQL = f"""WITH {_MONTH_CTES}
+SELECT txn_id, CAST(trunc(m_income) AS BIGINT) AS monthly_income FROM month_rows"""
+
+PERIOD_INDEX_ADJUSTMENT_SQL = f"""WITH {LEDGER_CTES}
+SELECT l.txn_id, l.year_month,
+  CASE WHEN l.amount < 0 THEN CAST(trunc(CAST(l.amount AS DOUBLE) * coalesce(f.factor, 1.0)) AS DECIMAL(18,2))
+       ELSE l.amount END AS amount
+FROM ledger l LEFT JOIN month_factors f USING (year_month)"""
+
+OVERSPEND_CAP_SQL = f"""WITH {_MONTH_CTES},
+last_ranked AS (
+  SELECT *, amount < 0 AND row_number() OVER (
+      PARTITION BY user_id, year_month, amount < 0 ORDER BY date DESC, txn_id DESC) = 1 AS is_last,
+    m_spend - m_income AS excess
+  FROM month_rows
+),
+capped AS (
+  SELECT txn_id, user_id, year_month,
+    CASE WHEN is_last AND excess > 0 THEN CAST(amount + excess AS DECIMAL(18,2)) ELSE amount END AS amount,
+    is_last AND excess > 0 AS hit
+  FROM last_ranked
+)
+SELECT txn_id, user_id, year_month, amount FROM capped WHERE NOT (hit AND amount >= 0)"""
+
+SPEND_FLOOR_SCALING_SQL = f"""WITH {_MONTH_CTES},
+joined AS (
+  SELECT m.*, t.target, CAST(m_spend AS DOUBLE) / nullif(CAST(m_income AS DOUBLE), 0) AS ratio
+  FROM month_rows m LEFT JOIN spend_targets t USING (user_id, year_month)
+)
+SELECT txn_id, user_id, year_month,
+  CASE WHEN m_income > 0 AND m_spend > 0 AND ratio < 0.5 AND target IS NOT NULL AND amount < 0
+       THEN CAST(least(trunc(CAST(amount AS DOUBLE) * target / greatest(ratio, 0.001)), -20) AS DECIMAL(18,2))
+       ELSE amount END AS amount
+FROM joined"""
+
+INCOME_FIRST_BALANCE_SQL = f"""WITH {LEDGER_CTES}, {ACCOUNT_CTES}
+SELECT l.txn_id, l.user_id,
+  CAST(sum(l.amount) OVER (PARTITION BY l.user_id ORDER BY l.year_month,
+    CASE WHEN coalesce(p.is_freelancer, false) AND l.amount <= 0 THEN 1 ELSE 0 END, l.date, l.txn_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2)) AS running_balance
+FROM ledger l LEFT JOIN people p USING (user_id)
+WHERE l.user_id IS NOT NULL"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.features import UM
 from ledgerlens.operators.patterns import by_month
+from ledgerlens.operators.signals import SIGNAL_CTES
 
 LAG_MEASURES = (
     "total_spending",
@@ -267,3 +268,17 @@ def forecast_metrics(evaluated: DataFrame) -> DataFrame:
     return agg.select(F.inline(rows), n.alias("rows")).select(
         "target", "metric", F.col("value").cast("double"), F.col("rows").cast("bigint")
     )
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------
+
+LAG_FEATURES_SQL = f"""WITH {SIGNAL_CTES}
+SELECT user_id, year_month,
+  {", ".join(f"CAST(lag({m}, {n}) OVER w AS DOUBLE) AS {m}_lag{n}" for m in LAG_MEASURES for n in LAGS)}
+FROM signals WINDOW w AS (PARTITION BY user_id ORDER BY year_month)"""
+
+NEXT_MONTH_TARGETS_SQL = f"""WITH {SIGNAL_CTES}
+SELECT user_id, year_month, CAST(lead(total_spending) OVER w AS DOUBLE) AS target_next_spending,
+  lead(savings_rate) OVER w AS target_next_savings_rate,
+  coalesce(lead(total_spending) OVER w > total_income, false) AS overspend_risk
+FROM monthly WINDOW w AS (PARTITION BY user_id ORDER BY year_month)"""

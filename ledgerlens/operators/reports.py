@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import parse_month, ratio_or_null
 from ledgerlens.operators.features import UM
-from ledgerlens.operators.signals import RULE_FLAGS
+from ledgerlens.operators.signals import RULE_FLAGS, SIGNAL_CTES
 
 REPORT_FLAGS = (
     *RULE_FLAGS,
@@ -598,3 +598,85 @@ def export_reports(reports: DataFrame, template: str | None = None, placeholder:
         before, _, after = template.partition(placeholder)
         doc = F.concat(F.lit(before), doc, F.lit(after))
     return reports.select(*UM, doc.alias("document"))
+
+REPORT_CTES = SIGNAL_CTES + """,
+report_keys AS (SELECT user_id, year_month FROM signals WHERE user_id IS NOT NULL AND year_month IS NOT NULL)"""
+
+USER_MONTH_INDEX_SQL = f"""WITH {REPORT_CTES}
+SELECT user_id, list(DISTINCT year_month ORDER BY year_month) AS months FROM report_keys GROUP BY user_id"""
+
+CATEGORY_BREAKDOWN_SQL = f"""WITH {REPORT_CTES},
+per_cat AS (
+  SELECT user_id, year_month, category, abs(sum(amount)) AS amt
+  FROM ledger WHERE type = 'Expense' AND user_id IS NOT NULL GROUP BY ALL
+),
+shares AS (
+  SELECT *, sum(amt) OVER (PARTITION BY user_id, year_month) AS total FROM per_cat
+),
+lists AS (
+  SELECT user_id, year_month,
+    list({{'category': category, 'amount': CAST(round(amt, 2) AS DOUBLE),
+           'share_pct': CASE WHEN total = 0 THEN NULL
+                             ELSE CAST(round(CAST(amt AS DECIMAL(38,12)) * 100 / total, 2) AS DOUBLE) END}}
+         ORDER BY category) AS categories
+  FROM shares GROUP BY user_id, year_month
+)
+SELECT k.user_id, k.year_month, coalesce(l.categories, []) AS categories
+FROM report_keys k LEFT JOIN lists l USING (user_id, year_month)"""
+
+PAYMENT_MODE_SHARES_SQL = f"""WITH {REPORT_CTES},
+sums AS (
+  SELECT user_id, year_month, sum(abs(amount)) AS total,
+    {", ".join(f"coalesce(sum(abs(amount)) FILTER (WHERE lower(payment_mode) = '{m}'), 0) AS s_{c}" for m, c in PAYMENT_MODES)}
+  FROM ledger WHERE type = 'Expense' AND user_id IS NOT NULL GROUP BY user_id, year_month
+)
+SELECT k.user_id, k.year_month,
+  {", ".join(f"coalesce(CASE WHEN s.total = 0 THEN 0.0 ELSE CAST(round(CAST(s.s_{c} AS DECIMAL(38,12)) * 100 / s.total, 2) AS DOUBLE) END, 0.0) AS {c}" for _, c in PAYMENT_MODES)}
+FROM report_keys k LEFT JOIN sums s USING (user_id, year_month)"""
+
+USER_PROFILE_SQL = f"""WITH {REPORT_CTES},
+firsts AS (
+  SELECT user_id, year_month, arg_min({{'age': age, 'occupation': occupation, 'monthly_income': monthly_income}},
+    (date, txn_id)) AS p
+  FROM ledger WHERE user_id IS NOT NULL GROUP BY user_id, year_month
+)
+SELECT k.user_id, k.year_month, f.p.age AS age, f.p.occupation AS occupation, f.p.monthly_income AS monthly_income
+FROM report_keys k LEFT JOIN firsts f USING (user_id, year_month)"""
+
+PERIOD_BOUNDS_SQL = """
+WITH months AS (SELECT DISTINCT year_month FROM signal_exports WHERE year_month IS NOT NULL),
+parsed AS (
+  SELECT year_month,
+    CASE WHEN regexp_full_match(year_month, '[0-9]{4}-[0-9]{2}')
+           THEN CAST(try_strptime(year_month || '-01', '%Y-%m-%d') AS DATE)
+         WHEN regexp_full_match(year_month, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           THEN date_trunc('month', CAST(try_strptime(year_month, '%Y-%m-%d') AS DATE)) END AS start_date
+  FROM months
+)
+SELECT year_month, strftime(start_date, '%Y-%m') AS label, CAST(start_date AS DATE) AS start_date,
+  CAST(last_day(start_date) AS DATE) AS end_date
+FROM parsed"""
+
+FINANCIAL_HEALTH_SQL = f"""WITH {REPORT_CTES},
+h AS (
+  SELECT user_id, year_month,
+    CAST(total_income AS DOUBLE) - CAST(total_spending AS DOUBLE) AS savings,
+    100.0 * savings_rate AS savings_rate_pct,
+    CASE WHEN total_income > 0 THEN 100.0 * CAST(total_spending AS DOUBLE) / CAST(total_income AS DOUBLE) END
+      AS expense_to_income_pct,
+    CASE WHEN total_income > 0 THEN 100.0 * CAST(recurring_expense_total AS DOUBLE) / CAST(total_income AS DOUBLE) END
+      AS recurring_as_income_pct,
+    CASE WHEN total_spending > 0
+         THEN 100.0 * CAST(recurring_expense_total AS DOUBLE) / CAST(total_spending AS DOUBLE) END
+      AS recurring_as_expense_pct,
+    CASE WHEN 100.0 * savings_rate < 10 OR rb_low_or_negative_savings THEN 'high'
+         WHEN 100.0 * savings_rate < 25 THEN 'medium' ELSE 'low' END AS base_level
+  FROM signals
+)
+SELECT user_id, year_month, savings, savings_rate_pct, expense_to_income_pct, recurring_as_income_pct,
+  recurring_as_expense_pct,
+  CASE WHEN coalesce(recurring_as_income_pct > 40, false) AND base_level = 'low' THEN 'medium'
+       WHEN coalesce(recurring_as_income_pct > 40, false) AND base_level = 'medium' THEN 'high'
+       ELSE base_level END AS risk_level,
+  coalesce(savings_rate_pct > 70 OR coalesce(expense_to_income_pct < 20, false), false) AS unrealistic_savings_suspected
+FROM h"""

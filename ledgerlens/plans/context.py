@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import cleaning, features, personas, signals
+from ledgerlens.session import checkpoint_dir
 from ledgerlens.sources import tables
 
 
@@ -52,8 +53,15 @@ class Stages:
 
     @cached_property
     def ledger_nb(self) -> DataFrame:
-        """The cleaned ledger without running balance (all feature stages)."""
-        return cleaning.clean_ledger(self.raw, balance=False)
+        """The cleaned ledger without running balance (all feature stages).
+
+        Checkpointed to the session's checkpoint folder: most jobs read the
+        ledger from several branches (per-month, per-merchant and per-day
+        aggregates), and each branch would otherwise repeat the parsing and
+        the deduplication shuffle.
+        """
+        checkpoint_dir(self.spark)
+        return cleaning.clean_ledger(self.raw, balance=False).checkpoint(eager=True)
 
     @cached_property
     def daily(self) -> DataFrame:

@@ -5,7 +5,7 @@ import os
 import pytest
 from oracle import assert_same, duck
 
-from ledgerlens.operators import anomalies, cleaning, features, patterns, signals
+from ledgerlens.operators import adjustment, anomalies, cleaning, features, forecasts, patterns, personas, reports, signals
 from ledgerlens.plans import batch
 
 UM = ["user_id", "year_month"]
@@ -42,6 +42,23 @@ CASES = [
     ("user_month_signals", batch.user_month_signals, signals.USER_MONTH_SIGNALS_SQL, UM),
     ("anomaly_feature_encoding", batch.anomaly_feature_encoding, anomalies.ANOMALY_FEATURE_ENCODING_SQL, ["txn_id"]),
     ("amount_spikes", batch.amount_spikes, anomalies.AMOUNT_SPIKES_SQL, ["txn_id"]),
+    ("user_feature_vectors", batch.user_feature_vectors, personas.USER_FEATURE_VECTORS_SQL, ["user_id"]),
+    ("lag_features", batch.lag_features, forecasts.LAG_FEATURES_SQL, UM),
+    ("next_month_targets", batch.next_month_targets, forecasts.NEXT_MONTH_TARGETS_SQL, UM),
+    ("user_month_index", batch.user_month_index, reports.USER_MONTH_INDEX_SQL, ["user_id"]),
+    ("category_breakdown", batch.category_breakdown, reports.CATEGORY_BREAKDOWN_SQL, UM),
+    ("payment_mode_shares", batch.payment_mode_shares, reports.PAYMENT_MODE_SHARES_SQL, UM),
+    ("user_profile", batch.user_profile, reports.USER_PROFILE_SQL, UM),
+    ("period_bounds", batch.period_bounds, reports.PERIOD_BOUNDS_SQL, ["year_month"]),
+    ("financial_health", batch.financial_health, reports.FINANCIAL_HEALTH_SQL, UM),
+    ("declared_income", batch.declared_income, adjustment.DECLARED_INCOME_SQL, ["user_id"]),
+    ("earner_types", batch.earner_types, adjustment.EARNER_TYPES_SQL, ["user_id"]),
+    ("accounts_flatten", batch.accounts_flatten, adjustment.ACCOUNTS_FLATTEN_SQL, ["user_id", "txn_index"]),
+    ("month_income_attach", batch.month_income_attach, adjustment.MONTH_INCOME_ATTACH_SQL, ["txn_id"]),
+    ("period_index_adjustment", batch.period_index_adjustment, adjustment.PERIOD_INDEX_ADJUSTMENT_SQL, ["txn_id"]),
+    ("overspend_cap", batch.overspend_cap, adjustment.OVERSPEND_CAP_SQL, ["txn_id"]),
+    ("spend_floor_scaling", batch.spend_floor_scaling, adjustment.SPEND_FLOOR_SCALING_SQL, ["txn_id"]),
+    ("income_first_balance", batch.income_first_balance, adjustment.INCOME_FIRST_BALANCE_SQL, ["txn_id"]),
 ]
 
 
