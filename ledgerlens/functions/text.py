@@ -33,7 +33,11 @@ def title_case_runs(c: Column) -> Column:
             F.concat(F.upper(F.substring(r, 1, 1)), F.lower(r.substr(F.lit(2), F.length(r)))),
         ).otherwise(r),
     )
-    return F.when(c.isNotNull(), F.array_join(cased, ""))
+    # Text made of letters and single spaces only (most labels) needs no run
+    # splitting: each word is one letter run, and initcap is a plain
+    # code-generated expression, unlike the lambda over the runs.
+    simple = c.rlike(r"^\p{L}+( \p{L}+)*$")
+    return F.when(simple, F.initcap(c)).when(c.isNotNull(), F.array_join(cased, ""))
 
 
 def clean_label(c: Column) -> Column:
