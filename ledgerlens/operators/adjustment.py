@@ -307,7 +307,7 @@ def assemble_ledger(
     short lineage.
     """
     from ledgerlens.functions import parse_iso_date
-    from ledgerlens.session import checkpoint_dir
+    from ledgerlens.session import materialize
 
     combined = combined_ledger(accounts, raw, default)
     typed = combined.withColumns(
@@ -317,8 +317,7 @@ def assemble_ledger(
         }
     ).withColumn("year_month", F.date_format("date", "yyyy-MM"))
     typed = typed.where(F.col("date").isNotNull() & F.col("user_id").isNotNull())
-    checkpoint_dir(accounts.sparkSession)
-    typed = typed.checkpoint(eager=True)
+    typed = materialize(typed, "assembly")
     step = scale_to_spend_floor(typed, targets)
     step = apply_period_index(step, factors)
     step = cap_overspend(step)

@@ -107,14 +107,14 @@ def persona_clusters(
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    from ledgerlens.session import checkpoint_dir
+    from ledgerlens.session import materialize
 
     cols = feature_columns(vectors)
     std = standardize(vectors, cols)
-    checkpoint_dir(vectors.sparkSession)
-    data = VectorAssembler(inputCols=cols, outputCol="features").transform(std).select(
-        "user_id", *cols, "features"
-    ).checkpoint(eager=True)
+    data = materialize(
+        VectorAssembler(inputCols=cols, outputCol="features").transform(std).select("user_id", *cols, "features"),
+        "persona-input",
+    ).cache()
     best_model, best_cost = None, None
     for i in range(restarts):
         model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(data)
@@ -129,7 +129,7 @@ def persona_clusters(
         ids = [r["_c"] for r in rows]
         moved = assigned.withColumn("_n", F.lit(ids).getItem(_nearest(cols, new_centers))) if ids else assigned
         changed = moved.where(F.col("_n") != F.col("_c")).limit(1).count()
-        assigned = moved.select("user_id", *cols, F.col("_n").alias("_c")).checkpoint(eager=True)
+        assigned = materialize(moved.select("user_id", *cols, F.col("_n").alias("_c")), "persona-assign")
         if changed == 0:
             break
     order = (

@@ -416,10 +416,9 @@ def _fit_and_score(s: Stages) -> tuple[DataFrame, DataFrame]:
 
 def train_and_score(signal_table: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Train the spend, savings and risk models; score every row with lag-1 features and the test rows."""
-    from ledgerlens.session import checkpoint_dir
+    from ledgerlens.session import materialize
 
-    checkpoint_dir(signal_table.sparkSession)
-    split = forecasts.training_split(forecasts.training_frame(signal_table)).checkpoint(eager=True)
+    split = materialize(forecasts.training_split(forecasts.training_frame(signal_table)), "forecast-split")
     train = split.where(~F.col("is_test"))
     spend = forecasts.fit_spend_model(train)
     savings = forecasts.fit_savings_model(train)

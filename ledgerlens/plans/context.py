@@ -6,8 +6,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens import schemas
 from ledgerlens.operators import cleaning, features, personas, signals
-from ledgerlens.session import checkpoint_dir
+from ledgerlens.session import materialize
 from ledgerlens.sources import tables
 
 
@@ -49,19 +50,18 @@ class Stages:
     @cached_property
     def ledger(self) -> DataFrame:
         """The cleaned ledger with running balance."""
-        return cleaning.clean_ledger(self.raw)
+        return cleaning.running_balance(self.ledger_nb).select(*schemas.LEDGER_COLUMNS)
 
     @cached_property
     def ledger_nb(self) -> DataFrame:
         """The cleaned ledger without running balance (all feature stages).
 
-        Checkpointed to the session's checkpoint folder: most jobs read the
+        Written once to the session's checkpoint folder: most jobs read the
         ledger from several branches (per-month, per-merchant and per-day
         aggregates), and each branch would otherwise repeat the parsing and
         the deduplication shuffle.
         """
-        checkpoint_dir(self.spark)
-        return cleaning.clean_ledger(self.raw, balance=False).checkpoint(eager=True)
+        return materialize(cleaning.clean_ledger(self.raw, balance=False), "ledger")
 
     @cached_property
     def daily(self) -> DataFrame:

@@ -51,3 +51,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     local = tempfile.mkdtemp(prefix="ledgerlens-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as Parquet under the checkpoint folder and return it read back.
+
+    This cuts lineage like ``checkpoint()`` but computes the plan once (an
+    eager RDD checkpoint runs it twice unless cached) and stores columnar,
+    compressed files that later scans can prune.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/ledgerlens-tmp/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
