@@ -362,21 +362,38 @@ people AS (
 
 DECLARED_INCOME_SQL = f"WITH {ACCOUNT_CTES}\nSELECT user_id, monthly_income, income_source FROM people"
 EARNER_TYPES_SQL = f"WITH {ACCOUNT_CTES}\nSELECT user_id, earner_type, is_freelancer FROM people"
-ACCOUNTS_FLATTEN_SQL = f"""WITH {ACCOUNT_CTES},
+_FLAT_CTES = f"""{ACCOUNT_CTES},
 flat AS (
   SELECT user_id, age, occupation, monthly_income, declared, declared_parses, persona_label,
     generate_subscripts(transactions, 1) - 1 AS txn_index, unnest(transactions) AS t
   FROM people
-)
-SELECT user_id, CAST(txn_index AS INTEGER) AS txn_index, age, occupation, monthly_income,
-  declared IS NOT NULL AND NOT declared_parses AS is_variable_income, t.date AS date,
-  CAST(CASE WHEN t.type = 'expense' THEN -1 ELSE 1 END
-       * abs(CASE WHEN coalesce({_PARSES.format(x="t.amount")}, false) THEN TRY_CAST(t.amount AS DECIMAL(18,2)) ELSE 0 END)
-       AS DECIMAL(18,2)) AS amount,
-  t.type AS type, t.category AS category, t.merchant AS merchant, t.payment_mode AS payment_mode,
-  coalesce(t.recurring, false) AS recurring, t.day_type AS day_type,
-  coalesce(persona_label, 'base_template') AS persona_label
-FROM flat"""
+),
+seed_rows AS (
+  SELECT user_id, CAST(txn_index AS INTEGER) AS txn_index, age, occupation, monthly_income,
+    declared IS NOT NULL AND NOT declared_parses AS is_variable_income, t.date AS date,
+    CAST(CASE WHEN t.type = 'expense' THEN -1 ELSE 1 END
+         * abs(CASE WHEN coalesce({_PARSES.format(x="t.amount")}, false) THEN TRY_CAST(t.amount AS DECIMAL(18,2))
+                    ELSE 0 END) AS DECIMAL(18,2)) AS amount,
+    t.type AS type, t.category AS category, t.merchant AS merchant, t.payment_mode AS payment_mode,
+    coalesce(t.recurring, false) AS recurring, t.day_type AS day_type,
+    coalesce(persona_label, 'base_template') AS persona_label
+  FROM flat
+)"""
+
+ACCOUNTS_FLATTEN_SQL = f"WITH {_FLAT_CTES}\nSELECT * FROM seed_rows"
+
+COMBINED_LEDGER_SQL = f"""WITH {_FLAT_CTES}
+SELECT 'account' AS source, CAST(NULL AS BIGINT) AS txn_id, user_id, txn_index, date, amount, type, category,
+  merchant, payment_mode, monthly_income, is_variable_income
+FROM seed_rows
+UNION ALL
+SELECT 'ledger', r.txn_id, r.user_id, CAST(NULL AS INTEGER), r.date,
+  CAST(CASE WHEN r.type = 'expense' THEN -1 ELSE 1 END
+       * abs(CASE WHEN coalesce({_PARSES.format(x="r.amount")}, false) THEN TRY_CAST(r.amount AS DECIMAL(18,2))
+                  ELSE 0 END) AS DECIMAL(18,2)),
+  r.type, r.category, r.merchant, r.payment_mode,
+  coalesce(CAST(trunc(r.monthly_income) AS BIGINT), p.monthly_income), coalesce(p.is_freelancer, false)
+FROM ledger_raw r LEFT JOIN people p USING (user_id)"""
 
 _MONTH_CTES = LEDGER_CTES + """,
 month_rows AS (

@@ -54,6 +54,7 @@ CASES = [
     ("declared_income", batch.declared_income, adjustment.DECLARED_INCOME_SQL, ["user_id"]),
     ("earner_types", batch.earner_types, adjustment.EARNER_TYPES_SQL, ["user_id"]),
     ("accounts_flatten", batch.accounts_flatten, adjustment.ACCOUNTS_FLATTEN_SQL, ["user_id", "txn_index"]),
+    ("combined_ledger", batch.combined_ledger, adjustment.COMBINED_LEDGER_SQL, ["source", "txn_id", "user_id", "txn_index"]),
     ("month_income_attach", batch.month_income_attach, adjustment.MONTH_INCOME_ATTACH_SQL, ["txn_id"]),
     ("period_index_adjustment", batch.period_index_adjustment, adjustment.PERIOD_INDEX_ADJUSTMENT_SQL, ["txn_id"]),
     ("overspend_cap", batch.overspend_cap, adjustment.OVERSPEND_CAP_SQL, ["txn_id"]),
