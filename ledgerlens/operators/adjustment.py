@@ -171,14 +171,19 @@ def combined_ledger(accounts: DataFrame, raw: DataFrame, default: int = DEFAULT_
 
 
 def _month_sums(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy(*UM)
+    """``df`` with its user-month's spend (``_spend``), income (``_income``) and last expense id (``_last_id``).
+
+    The sums are a partially aggregated ``groupBy`` joined back on (user,
+    month) rather than a window, so a month holding a large share of rows is
+    split by the skew-join handling instead of landing in one task.
+    """
     a = F.col("amount")
-    return df.withColumns(
-        {
-            "_spend": F.coalesce(F.sum(F.when(a < 0, -a)).over(w), F.lit(0)),
-            "_income": F.coalesce(F.sum(F.when(a > 0, a)).over(w), F.lit(0)),
-        }
+    sums = df.groupBy(*UM).agg(
+        F.coalesce(F.sum(F.when(a < 0, -a)), F.lit(0)).alias("_spend"),
+        F.coalesce(F.sum(F.when(a > 0, a)), F.lit(0)).alias("_income"),
+        F.max(F.when(a < 0, F.struct("date", "txn_id"))).alias("_last"),
     )
+    return df.join(sums.select(*UM, "_spend", "_income", F.col("_last.txn_id").alias("_last_id")), UM)
 
 
 def scale_to_spend_floor(ledger: DataFrame, targets: DataFrame, floor: float = 0.5) -> DataFrame:
@@ -229,10 +234,8 @@ def cap_overspend(ledger: DataFrame) -> DataFrame:
     """
     cols = ledger.columns
     rows = _month_sums(ledger.where(F.col("user_id").isNotNull()))
-    last = Window.partitionBy(*UM, F.col("amount") < 0).orderBy(F.col("date").desc(), F.col("txn_id").desc())
-    rows = rows.withColumn("_last", (F.col("amount") < 0) & (F.row_number().over(last) == 1))
     excess = F.col("_spend") - F.col("_income")
-    hit = F.col("_last") & (excess > 0)
+    hit = (F.col("txn_id") == F.col("_last_id")) & (excess > 0)
     new_amount = (F.col("amount") + excess).cast("decimal(18,2)")
     return (
         rows.withColumn("_hit", hit)
@@ -263,8 +266,9 @@ def add_income_first_balance(ledger: DataFrame, earners: DataFrame) -> DataFrame
     """``ledger`` (rows of known users) with a running balance that books a freelancer's income first.
 
     Order: month, priority (1 for a freelancer's rows with amount <= 0, else
-    0), date, ``txn_id``.  Computed per user-month plus the user's total of
-    earlier months, so a long history is never one task.
+    0), date, ``txn_id``.  Computed per (month, priority, date) block plus the
+    user's total of all earlier blocks, so no single task holds a user's
+    month or history.
     """
     cols = [c for c in ledger.columns if c != "running_balance"]
     rows = ledger.where(F.col("user_id").isNotNull()).join(
@@ -272,17 +276,20 @@ def add_income_first_balance(ledger: DataFrame, earners: DataFrame) -> DataFrame
     )
     prio = F.when(F.coalesce(F.col("_freelancer"), F.lit(False)) & (F.col("amount") <= 0), 1).otherwise(0)
     rows = rows.withColumn("_prio", prio)
-    in_month = Window.partitionBy(*UM).orderBy("_prio", "date", "txn_id").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy("user_id").orderBy("year_month").rowsBetween(Window.unboundedPreceding, -1)
+    # Blocks of (month, priority, date) are small; each block sums its rows by
+    # txn_id and adds the user's total of all earlier blocks.
+    block = ["year_month", "_prio", "date"]
+    in_block = Window.partitionBy("user_id", *block).orderBy("txn_id").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("user_id").orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        rows.groupBy(*UM)
-        .agg(F.sum("amount").alias("_m"))
-        .withColumn("_offset", F.coalesce(F.sum("_m").over(earlier), F.lit(0)))
-        .drop("_m")
+        rows.groupBy("user_id", *block)
+        .agg(F.sum("amount").alias("_b"))
+        .withColumn("_offset", F.coalesce(F.sum("_b").over(earlier), F.lit(0)))
+        .drop("_b")
     )
     return (
-        rows.withColumn("_in", F.sum("amount").over(in_month))
-        .join(offsets, UM)
+        rows.withColumn("_in", F.sum("amount").over(in_block))
+        .join(offsets, ["user_id", *block])
         .withColumn("running_balance", (F.col("_offset") + F.col("_in")).cast("decimal(28,2)"))
         .select(*cols, "running_balance")
     )
