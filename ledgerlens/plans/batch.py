@@ -551,3 +551,14 @@ def report_lookup(spark: SparkSession, base_dir: str, user_id: str | None = None
 def insight_prompt_export(spark: SparkSession, base_dir: str, template: str | None = None) -> DataFrame:
     """Every report as one JSON document, optionally wrapped in a text template."""
     return reports.export_reports(reports_for(Stages(spark, base_dir)), template)
+
+
+def write_report_documents(
+    spark: SparkSession, base_dir: str, out_path: str, template: str | None = None, partition_by_month: bool = True
+) -> None:
+    """Write every report as one JSON document per line, partitioned by month, for batch narration."""
+    docs = insight_prompt_export(spark, base_dir, template)
+    writer = docs.select("year_month", "document").write.mode("overwrite")
+    if partition_by_month:
+        writer = writer.partitionBy("year_month")
+    writer.text(out_path)

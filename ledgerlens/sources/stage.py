@@ -37,7 +37,8 @@ def write_stage(
         )
     writer = out.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        # Quotes inside fields are doubled, as the CSV reader expects.
+        writer = writer.option("header", "true").option("escape", '"')
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
