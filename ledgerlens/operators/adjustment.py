@@ -332,7 +332,7 @@ def assemble_ledger(
     return add_income_first_balance(step, earner_types(accounts))
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------
+# --- The same results in plain SQL (DuckDB) --------------------------------
 
 _PARSES = "regexp_full_match({x}, '[+-]?[0-9]+(\\.[0-9]+)?')"
 

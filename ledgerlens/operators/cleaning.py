@@ -241,7 +241,7 @@ def ledger_audit_approx(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
     return spark.createDataFrame([tuple(values[k] for k in values)], schema)
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------
+# --- The same results in plain SQL (DuckDB) --------------------------------
 # The same cleaning written as plain SQL over a view named ``ledger_raw``.
 # Tests run it in DuckDB and compare with the Spark result; other modules
 # append their own CTEs to LEDGER_CTES.

@@ -286,7 +286,7 @@ def monthly_features(ledger: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     )
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------
+# --- The same results in plain SQL (DuckDB) --------------------------------
 # Plain-SQL statements of the same features, appended to the cleaning CTEs.
 
 FEATURE_CTES = LEDGER_CTES + """,

@@ -270,7 +270,7 @@ def forecast_metrics(evaluated: DataFrame) -> DataFrame:
     )
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------
+# --- The same results in plain SQL (DuckDB) --------------------------------
 
 LAG_FEATURES_SQL = f"""WITH {SIGNAL_CTES}
 SELECT user_id, year_month,

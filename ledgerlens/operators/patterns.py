@@ -286,7 +286,7 @@ def user_month_patterns(
     return filled.select(*PATTERN_COLUMNS, *keep)
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------
+# --- The same results in plain SQL (DuckDB) --------------------------------
 
 PATTERN_CTES = FEATURE_CTES + """,
 dependency AS (

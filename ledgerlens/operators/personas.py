@@ -222,7 +222,7 @@ def peer_comparison(personas: DataFrame, vectors: DataFrame) -> DataFrame:
     return out
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------
+# --- The same results in plain SQL (DuckDB) --------------------------------
 
 VECTOR_SOURCE_COLUMNS = tuple(c for c in NUMERIC_SIGNAL_COLUMNS if c not in EXCLUDED_FROM_VECTORS)
 

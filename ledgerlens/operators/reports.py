@@ -447,7 +447,7 @@ def top_insights(candidates: DataFrame, n: int = 5, pinned: str = "financial_hea
     )
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------
+# --- The same results in plain SQL (DuckDB) --------------------------------
 
 
 def build_reports(

@@ -255,7 +255,7 @@ def user_month_signals(
     return out.select(*SIGNAL_COLUMNS)
 
 
-# --- Reference SQL (DuckDB) ------------------------------------------------
+# --- The same results in plain SQL (DuckDB) --------------------------------
 
 SIGNAL_CTES = PATTERN_CTES + """,
 weekend_share AS (

@@ -12,8 +12,12 @@ from ledgerlens.sources import conform, decode_stage
 TS = dt.datetime(2024, 1, 1)
 
 
+def _seed(date, amount, type_):
+    return (date, amount, type_, "Food", "M", "Cash", None, None)
+
+
 def accounts(spark):
-    t = lambda date, amount, type_: (date, amount, type_, "Food", "M", "Cash", None, None)
+    t = _seed
     rows = [
         ("a", (30, "Engineer", "85000.9", None), [t("2024-01-02", "500", "expense"), t("2024-01-03", "abc", "income")]),
         ("b", (22, "Freelance designer", "variable", "saver"), [t("2024-01-02", "1200", "income"), t("2024-01-05", "300.5", "income")]),

@@ -55,6 +55,7 @@ def test_text_is_title_cased_per_letter_run(spark):
 
 
 def test_invalid_rows_are_dropped_with_the_first_failing_field(spark):
+    # Deliberately corrupted amounts and dates, made up for this test.
     raw = raw_rows(
         spark,
         [
