@@ -20,9 +20,10 @@ class Stages:
     Nothing is materialised here; each property is a lazy plan.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, share_ledger: bool = True):
         self.spark = spark
         self.base_dir = base_dir
+        self.share_ledger = share_ledger
 
     def path(self, name: str) -> str:
         return tables.table_path(self.base_dir, name)
@@ -56,12 +57,14 @@ class Stages:
     def ledger_nb(self) -> DataFrame:
         """The cleaned ledger without running balance (all feature stages).
 
-        Written once to the session's checkpoint folder: most jobs read the
-        ledger from several branches (per-month, per-merchant and per-day
-        aggregates), and each branch would otherwise repeat the parsing and
-        the deduplication shuffle.
+        With ``share_ledger`` (the default) it is written once to the
+        session's checkpoint folder: most jobs read the ledger from several
+        branches (per-month, per-merchant and per-day aggregates), and each
+        branch would otherwise repeat the parsing and the deduplication
+        shuffle.  Jobs with a single branch use the plan directly.
         """
-        return materialize(cleaning.clean_ledger(self.raw, balance=False), "ledger")
+        ledger = cleaning.clean_ledger(self.raw, balance=False)
+        return materialize(ledger, "ledger") if self.share_ledger else ledger
 
     @cached_property
     def daily(self) -> DataFrame:
