@@ -309,7 +309,8 @@ def assemble_ledger(
     index, cap overspend, stamp each row with its month's income and add the
     income-first balance.  Seed rows, which have no ``txn_id``, get a stable
     id hashed from (user, position) so every step has a unique tie-breaker.
-    Rows without a parseable date or user are left out of the month steps.
+    Rows without a parseable date or user are left out of the month steps,
+    and repeated copies of one exported record count once.
     The combined table is checkpointed once so the month steps start from a
     short lineage.
     """
@@ -323,7 +324,8 @@ def assemble_ledger(
             "date": parse_iso_date(F.col("date")),
         }
     ).withColumn("year_month", F.date_format("date", "yyyy-MM"))
-    typed = typed.where(F.col("date").isNotNull() & F.col("user_id").isNotNull())
+    # Exported rows repeated with the same txn_id are copies of one record.
+    typed = typed.where(F.col("date").isNotNull() & F.col("user_id").isNotNull()).dropDuplicates(["txn_id"])
     typed = materialize(typed, "assembly")
     step = scale_to_spend_floor(typed, targets)
     step = apply_period_index(step, factors)
