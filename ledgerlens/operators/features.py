@@ -126,7 +126,7 @@ def category_share(ledger: DataFrame) -> DataFrame:
         .agg(F.sum(-F.col("amount")).alias("total_spend"))
     )
     month = Window.partitionBy(*UM)
-    return per_cat.withColumn("month_total_spend", F.sum("total_spend").over(month)).withColumn(
+    return per_cat.withColumn("month_total_spend", F.sum("total_spend").over(month).cast(MONEY)).withColumn(
         "category_spend_share_pct",
         F.lit(100.0) * F.col("total_spend").cast("double") / F.col("month_total_spend").cast("double"),
     )
@@ -177,7 +177,7 @@ def recurring_spend_from(mm: DataFrame, min_months: int = DEFAULTS.recurring_min
         _with_month_count(mm)
         .where((F.col("month_count") >= min_months) & (F.col("spend_rows") > 0))
         .groupBy(*UM)
-        .agg(F.sum("spend").alias("recurring_expense_total"))
+        .agg(F.sum("spend").cast(MONEY).alias("recurring_expense_total"))
     )
 
 

@@ -134,7 +134,7 @@ def daily_spikes(daily: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
             "max_spike_spend"
         ),
     )
-    return out.withColumns(
+    out = out.withColumns(
         {
             "spike_threshold": F.when(
                 F.col("std_daily_spend") == 0, F.lit(float(k)) * F.col("mean_daily_spend")
@@ -147,6 +147,16 @@ def daily_spikes(daily: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
             F.lit(0.0)
         ),
     )
+    return out.select(
+        *UM,
+        "mean_daily_spend",
+        "std_daily_spend",
+        "spike_threshold",
+        "spike_count",
+        "max_spike_spend",
+        "has_spike",
+        "stat_spike_intensity",
+    )
 
 
 def category_overspend(shares: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
