@@ -419,10 +419,14 @@ def train_and_score(signal_table: DataFrame) -> tuple[DataFrame, DataFrame]:
     from ledgerlens.session import materialize
 
     split = materialize(forecasts.training_split(forecasts.training_frame(signal_table)), "forecast-split")
-    train = split.where(~F.col("is_test"))
-    spend = forecasts.fit_spend_model(train)
-    savings = forecasts.fit_savings_model(train)
-    risk = forecasts.fit_risk_model(train)
+    train = split.where(~F.col("is_test")).cache()
+    # The three fits are independent Spark jobs; running them side by side
+    # overlaps their per-tree scheduling overhead.
+    from concurrent.futures import ThreadPoolExecutor
+
+    fits = (forecasts.fit_spend_model, forecasts.fit_savings_model, forecasts.fit_risk_model)
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        spend, savings, risk = pool.map(lambda fit: fit(train), fits)
     feats = forecasts.LAG1_FEATURES
 
     def score(df: DataFrame) -> DataFrame:
