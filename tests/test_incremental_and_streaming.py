@@ -77,3 +77,16 @@ def test_streams_restart_without_loss_or_repeats(spark, sf0001):
     )
     assert_same(daily.read(), d.toPandas(), ["user_id", "date"])
     assert_same(monthly.read(), batch.monthly_totals(spark, sf0001).toPandas(), ["user_id", "year_month"])
+
+
+def test_refresh_resumes_after_a_stop(spark, sf0001):
+    from ledgerlens.plans.refresh import Refresh
+
+    work = tempfile.mkdtemp(prefix="run-")
+    Refresh(spark, sf0001, work).run(stop_after="daily")
+    assert os.path.exists(os.path.join(work, "daily", "_SUCCESS"))
+    assert not os.path.exists(os.path.join(work, "monthly"))
+    ledger_files = sorted(os.listdir(os.path.join(work, "ledger")))
+    signals = Refresh(spark, sf0001, work).run(stop_after="signals")
+    assert sorted(os.listdir(os.path.join(work, "ledger"))) == ledger_files
+    assert_same(signals, batch.user_month_signals(spark, sf0001).toPandas(), ["user_id", "year_month"])
