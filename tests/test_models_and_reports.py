@@ -209,3 +209,19 @@ def test_reports_for_a_small_ledger(spark, sf0001):
     assert per.where((F.col("n") > 5) | (F.col("h") != 1)).count() == 0
     docs = reports.export_reports(rep, "Report: {report}\nEnd").limit(3).collect()
     assert all(d["document"].startswith("Report: {") and d["document"].endswith("}\nEnd") for d in docs)
+
+
+def test_top_insights_pins_financial_health(spark):
+    ids = ["a", "b", "c", "d", "e", "f", "financial_health_overview"]
+    cands = [(i, "t", 0.9 - k * 0.05, "{}") for k, i in enumerate(ids)]
+    df = spark.createDataFrame(
+        [("u", "2024-01", cands)],
+        "user_id string, year_month string, insight_candidates array<struct<id:string,type:string,priority:double,data:string>>",
+    )
+    got = [(r["rank"], r["id"]) for r in reports.top_insights(df).orderBy("rank").collect()]
+    assert got == [(1, "a"), (2, "b"), (3, "c"), (4, "d"), (5, "financial_health_overview")]
+    short = spark.createDataFrame(
+        [("u", "2024-01", cands[-2:])],
+        "user_id string, year_month string, insight_candidates array<struct<id:string,type:string,priority:double,data:string>>",
+    )
+    assert [r["id"] for r in reports.top_insights(short).orderBy("rank").collect()] == ["f", "financial_health_overview"]
