@@ -24,3 +24,24 @@ def sorted_codes(df: DataFrame, col: str, code: str) -> DataFrame:
     return local.join(F.broadcast(offsets), "_part").select(
         col, (F.col("_local") + F.col("_offset")).cast("int").alias(code)
     )
+
+
+def count_at_or_below(df: DataFrame, group: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the number of rows of the same ``group`` whose ``value`` is <= this row's.
+
+    Rows are range-partitioned by (group, value), so equal values share a
+    partition; each row counts its partition's rows up to and including its
+    value and adds the group's rows in earlier partitions.  The offsets table
+    has at most (partitions x groups) rows.
+    """
+    ranged = df.repartitionByRange(F.col(group), F.col(value)).withColumn("_part", F.spark_partition_id())
+    upto = Window.partitionBy("_part", group).orderBy(value).rangeBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_local", F.count(F.lit(1)).over(upto))
+    counts = local.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return (
+        local.join(F.broadcast(offsets), ["_part", group])
+        .withColumn(out, F.col("_local") + F.col("_offset"))
+        .drop("_part", "_local", "_offset")
+    )

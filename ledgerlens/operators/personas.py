@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.operators.encoding import count_at_or_below
 from ledgerlens.operators.signals import NUMERIC_SIGNAL_COLUMNS, SIGNAL_CTES
 
 VECTOR_STATS = ("mean", "median", "std", "max")
@@ -200,26 +201,45 @@ def segment_descriptions(personas: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def peer_comparison(personas: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Per user: cluster size and means, and the user's percentile within the cluster per metric."""
-    w = Window.partitionBy("persona_cluster")
-    members = personas.join(vectors, "user_id")
-    out = members.select(
+    """Per user: cluster size and means, and the user's percentile within the cluster per metric.
+
+    A percentile is 100 * (members with a value <= the user's) / cluster
+    size.  The counts come from range-partitioned running counts, so a
+    cluster holding most users is still spread over many tasks.
+    """
+    members = personas.join(vectors, "user_id").select(
+        "user_id", "persona_cluster", "total_spending_mean", "savings_rate_mean", "income_3m_cv_mean"
+    )
+    clusters = members.groupBy("persona_cluster").agg(
+        F.count(F.lit(1)).alias("cluster_size"),
+        F.avg("total_spending_mean").alias("cluster_avg_spending"),
+        (F.lit(100.0) * F.avg("savings_rate_mean")).alias("cluster_avg_savings_rate_pct"),
+        F.avg("income_3m_cv_mean").alias("cluster_avg_income_volatility"),
+    )
+    ranked = members
+    metrics = (
+        ("total_spending_mean", "spending"),
+        ("savings_rate_mean", "savings_rate"),
+        ("income_3m_cv_mean", "income_volatility"),
+    )
+    for m, label in metrics:
+        ranked = count_at_or_below(ranked, "persona_cluster", m, f"_le_{label}")
+    # One row per cluster: its size is bounded by k.
+    out = ranked.join(F.broadcast(clusters), "persona_cluster")
+    return out.select(
         "user_id",
         "persona_cluster",
-        F.count(F.lit(1)).over(w).alias("cluster_size"),
-        F.avg("total_spending_mean").over(w).alias("cluster_avg_spending"),
-        (F.lit(100.0) * F.avg("savings_rate_mean").over(w)).alias("cluster_avg_savings_rate_pct"),
-        F.avg("income_3m_cv_mean").over(w).alias("cluster_avg_income_volatility"),
+        "cluster_size",
+        "cluster_avg_spending",
+        "cluster_avg_savings_rate_pct",
+        "cluster_avg_income_volatility",
         *[
-            (F.lit(100.0) * F.cume_dist().over(w.orderBy(m))).alias(f"user_{label}_percentile_in_cluster")
-            for m, label in (
-                ("total_spending_mean", "spending"),
-                ("savings_rate_mean", "savings_rate"),
-                ("income_3m_cv_mean", "income_volatility"),
+            (F.lit(100.0) * F.col(f"_le_{label}") / F.col("cluster_size")).alias(
+                f"user_{label}_percentile_in_cluster"
             )
+            for _, label in metrics
         ],
     )
-    return out
 
 
 # --- The same results in plain SQL (DuckDB) --------------------------------
