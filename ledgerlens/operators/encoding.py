@@ -13,10 +13,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _parts(df: DataFrame) -> int:
+    # A fixed partition count: adaptive execution must not coalesce the range
+    # exchange differently in the two branches that read partition ids.
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def sorted_codes(df: DataFrame, col: str, code: str) -> DataFrame:
     """``(col, code)``: the 0-based position of each distinct non-NULL value in code-point order."""
     values = df.select(col).where(F.col(col).isNotNull()).distinct()
-    ranged = values.repartitionByRange(F.col(col)).withColumn("_part", F.spark_partition_id())
+    ranged = values.repartitionByRange(_parts(df), F.col(col)).withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(col)) - 1)
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -34,7 +40,9 @@ def count_at_or_below(df: DataFrame, group: str, value: str, out: str) -> DataFr
     value and adds the group's rows in earlier partitions.  The offsets table
     has at most (partitions x groups) rows.
     """
-    ranged = df.repartitionByRange(F.col(group), F.col(value)).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(_parts(df), F.col(group), F.col(value)).withColumn(
+        "_part", F.spark_partition_id()
+    )
     upto = Window.partitionBy("_part", group).orderBy(value).rangeBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.count(F.lit(1)).over(upto))
     counts = local.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))
