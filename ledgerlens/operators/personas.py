@@ -112,10 +112,19 @@ def persona_clusters(
 
     cols = feature_columns(vectors)
     std = standardize(vectors, cols)
-    data = materialize(
-        VectorAssembler(inputCols=cols, outputCol="features").transform(std).select("user_id", *cols, "features"),
-        "persona-input",
-    ).cache()
+    # A fixed layout (hash of user_id into a fixed partition count, sorted
+    # within partitions) makes the seeded k-means|| starts independent of how
+    # the input files happen to be listed.
+    parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    data = (
+        materialize(
+            VectorAssembler(inputCols=cols, outputCol="features").transform(std).select("user_id", *cols, "features"),
+            "persona-input",
+        )
+        .repartition(parts, "user_id")
+        .sortWithinPartitions("user_id")
+        .cache()
+    )
     best_model, best_cost = None, None
     for i in range(restarts):
         model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(data)
