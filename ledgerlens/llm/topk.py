@@ -98,14 +98,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, key: str = "vec_id", vec
     rows = materialize(rows.groupBy("id").agg(F.min("v").alias("v"), F.max("is_query").alias("is_query")), "vectors")
     total, asked = rows.agg(F.count("*"), F.count_if("is_query")).first()
     shards, blocks = max(1, -(-total // shard_rows)), max(1, -(-asked // shard_rows))
-    shard, block = F.pmod(F.xxhash64("id"), F.lit(shards)), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks))
-    queries = rows.where("is_query")
+    shard, block = F.pmod(F.xxhash64("id"), F.lit(shards)), F.pmod(F.xxhash64("query_id", F.lit(1)), F.lit(blocks))
+    queries = rows.where("is_query").select(F.col("id").alias("query_id"), F.col("v").alias("query"))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        ids, asked = left.column("id").to_numpy(), right.column("id").to_numpy()
         out = {"query_id": [], "id": [], "score": []}
-        if len(ids) and len(asked):
-            points, wanted = matrix(left.column("v")), matrix(right.column("v"))
+        if left.num_rows and right.num_rows:
+            ids, asked = left.column("id").to_numpy(), right.column("query_id").to_numpy()
+            points, wanted = matrix(left.column("v")), matrix(right.column("query"))
             if max(np.linalg.norm(points, axis=1).max(), np.linalg.norm(wanted, axis=1).max()) > 2**26:
                 raise ValueError("a vector is too long for exact scores")
             scores, found = BallTree(ids, points).search(asked, wanted, k, right.column("floor").to_numpy())
@@ -117,10 +117,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, key: str = "vec_id", vec
         return candidates.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block")).applyInArrow(search, "query_id long, id long, score long")
 
     # First every query in the one shard that its own id falls into, then in all with the kth score of that search.
-    here = search_all(rows.select("id", "v", shard.alias("shard"), F.lit(0).alias("block")), queries.select("id", "v", F.lit(_NONE).alias("floor"), shard.alias("shard"), F.lit(0).alias("block")))
+    here = search_all(rows.select("id", "v", shard.alias("shard"), F.lit(0).alias("block")), queries.select("query_id", "query", F.lit(_NONE).alias("floor"), F.pmod(F.xxhash64("query_id"), F.lit(shards)).alias("shard"), F.lit(0).alias("block")))
     floors = here.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("found"))
-    queries = materialize(queries.join(floors, queries.id == floors.query_id, "left").select("id", "v", F.coalesce("found", F.lit(_NONE)).alias("floor")), "queries")
-    queries = queries.select("id", "v", "floor", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"))
+    queries = materialize(queries.join(floors, "query_id", "left").select("query_id", "query", F.coalesce("found", F.lit(_NONE)).alias("floor")), "queries")
+    queries = queries.select("query_id", "query", "floor", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"))
     candidates = rows.select("id", "v", shard.alias("shard"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
     found = search_all(candidates, queries)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
