@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from ledgerlens.llm.common import text_blocks
 
 DICTIONARY_BYTES = 112_640
+PART_BYTES = 4_096  # a text is compressed in parts of this size, or its own beginning would come to serve as the dictionary
 SAMPLE_ROWS = 4_000  # of each label
 SAMPLE_CHARS = 16_384  # longer texts aren't learnt from; they are scored whole like all others
 
@@ -39,9 +40,10 @@ class CompressionClassifier:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, good: list[bytes], bad: list[bytes]) -> "CompressionClassifier":
+    def fit(cls, good: list[bytes], bad: list[bytes], odds: float | None = None) -> "CompressionClassifier":
         """Every second text goes into the dictionaries, the others into the calibration.
 
+        ``odds`` is how many good texts there are to a bad one where the texts were drawn from, if not as here.
         With fewer than two texts of either label there is nothing to tell apart, and all texts score alike.
         """
         if min(len(good), len(bad)) < 2:
@@ -54,13 +56,18 @@ class CompressionClassifier:
             p = 1 / (1 + np.exp(-np.clip(x @ model.weights, -30, 30)))
             ridge = 1e-2 * np.eye(x.shape[1])
             model.weights += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (y - p) - ridge @ model.weights)
+        if odds:
+            model.weights[0] += np.log(odds * len(bad) / len(good))
         return model
 
     def _features(self, texts: list[bytes]) -> np.ndarray:
         import zstandard
 
-        tools = [zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(d, dict_type=kind)) for d, kind in self.dictionaries]
-        good, bad = (np.array([len(tool.compress(t)) for t in texts], float) for tool in tools)
+        tables = [zstandard.ZstdCompressionDict(d, dict_type=kind) for d, kind in self.dictionaries]
+        for table in tables:
+            table.precompute_compress(level=3)
+        tools = [zstandard.ZstdCompressor(level=3, dict_data=table) for table in tables]
+        good, bad = (np.array([sum(len(tool.compress(t[i : i + PART_BYTES])) for i in range(0, len(t) or 1, PART_BYTES)) for t in texts], float) for tool in tools)
         size = np.array([len(t) for t in texts], float) + 1
         return np.column_stack([np.ones(len(texts)), 10 * (bad - good) / (good + bad), 10 * (bad - good) / size, np.minimum(good, bad) / size])
 
@@ -79,8 +86,10 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str, key: str =
     chosen = [labels.where(F.col("__good") == good).orderBy(F.xxhash64(key), key).limit(SAMPLE_ROWS) for good in (0, 1)]
     rows = documents.select(key, text).where(F.length(text) <= SAMPLE_CHARS).join(F.broadcast(chosen[0].union(chosen[1])), key)
     rows = rows.select("__good", text, key).toArrow().sort_by(key)
+    counts = dict(map(tuple, labels.groupBy("__good").count().collect()))
+    odds = counts[1] / counts[0] if len(counts) == 2 else None
     found = list(zip(rows.column("__good").to_pylist(), rows.column(text).to_pylist()))
-    return CompressionClassifier.fit(*([t.encode() for g, t in found if g == good] for good in (1, 0)))
+    return CompressionClassifier.fit(*([t.encode() for g, t in found if g == good] for good in (1, 0)), odds)
 
 
 def score_quality(documents: DataFrame, model: CompressionClassifier, text: str = "text", score: str = "score") -> DataFrame:
