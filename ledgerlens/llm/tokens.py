@@ -1,6 +1,6 @@
 """Byte-pair encoding by distinct words, and decoding by a table of pieces.
 
-Text is cut into words where the tokenizer would cut it too: at white space that follows other text.
+Text is cut into words where the tokenizer would cut it too: at white space and stops that follow other text.
 Each block of documents gets a table of its distinct words, every distinct word is encoded once, and
 the ids are joined back by the words' positions.  Frequent words stay in a bounded table that later
 blocks of the same Python worker reuse.  The ids equal those of the ``tokenizers`` library on whole texts.
@@ -22,12 +22,14 @@ from ledgerlens.llm.common import text_blocks, text_buffer
 
 _KEPT_WORDS = 400_000
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+_STOP = np.isin(np.arange(256), list(b".,;:!?"))  # occur in no special token
 # White space beyond ASCII, as UTF-8 bytes read as one number.
 _WIDE_SPACE = np.array([int.from_bytes(chr(c).encode(), "big") for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)])
 
 
 def word_starts(data: np.ndarray) -> np.ndarray:
-    """Positions of ASCII white space that follows a character other than white space."""
+    """Positions of ASCII white space that follows other text, and of stops that follow an ASCII letter."""
     space = _SPACE[data]
     cuts = np.flatnonzero(space[1:] & ~space[:-1]) + 1
     odd = np.flatnonzero(data[cuts - 1] >= 0x80)
@@ -36,7 +38,7 @@ def word_starts(data: np.ndarray) -> np.ndarray:
         last = data[at - 1].astype(np.int64) | data[at - 2].astype(np.int64) << 8
         wide = np.isin(last, _WIDE_SPACE) | np.isin(last | np.where(at > 2, data[at - 3], 0).astype(np.int64) << 16, _WIDE_SPACE)
         cuts = np.delete(cuts, odd[wide])
-    return cuts
+    return np.concatenate([cuts, np.flatnonzero(_STOP[data[1:]] & _LETTER[data[:-1]]) + 1])
 
 
 def spread(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +86,9 @@ class WordEncoder:
         data, starts = text_buffer(texts)
         if not len(data):
             return np.empty(0, np.uint32), np.zeros(len(starts), np.int64)
-        bounds = np.unique(np.concatenate([word_starts(data), starts]))
+        bound = np.zeros(len(data) + 1, bool)
+        bound[word_starts(data)] = bound[starts] = True
+        bounds = np.flatnonzero(bound)
         words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)).dictionary_encode()
         pieces = self._encode_words(words.dictionary.to_pylist())
         table = np.frombuffer(b"".join(pieces), np.uint32)
