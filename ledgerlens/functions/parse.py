@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional fractional part.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_YEAR_MONTH = r"^[0-9]{4}-[0-9]{2}$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_YEAR_MONTH = r"^[0-9]{4}-[0-9]{2}\z"
 
 
 def parse_plain_decimal(c: Column, dtype: str = "decimal(18,2)") -> Column:

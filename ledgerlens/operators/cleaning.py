@@ -24,6 +24,8 @@ spread over one task per day instead of one task for the whole history.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -207,38 +209,25 @@ def ledger_audit(ledger: DataFrame) -> DataFrame:
     )
 
 
-# Below this estimate the approximate audit recounts exactly, which is cheap
-# at such small cardinalities and makes small counts exact.
-_EXACT_BELOW = 1000
+def ledger_audit_approx(ledger: DataFrame) -> DataFrame:
+    """:func:`ledger_audit` with Theta-sketch estimates of user-days and users.
 
+    One pass with partial aggregation and no shuffle of distinct keys.  The
+    sketches are exact up to 16,384 distinct values and about 1% off beyond.
+    """
 
-def ledger_audit_approx(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """:func:`ledger_audit` with HyperLogLog estimates of user-days and users.
+    def distinct(*cols: str) -> Column:
+        present = reduce(lambda a, b: a & b, (F.col(c).isNotNull() for c in cols))
+        sketch = F.theta_sketch_agg(F.when(present, F.xxhash64(*cols)), 14)
+        return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint")
 
-    One pass with partial aggregation and no shuffle of distinct keys.  An
-    estimate under 1,000 is replaced by the exact count, a second pass whose
-    shuffle is bounded by that small cardinality.
-    """
-    spark = ledger.sparkSession
-    row = ledger.agg(
+    return ledger.agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(F.col("user_id").isNull()).alias("missing_user_rows"),
         F.count_if(F.col("date").isNull()).alias("missing_date_rows"),
-        F.approx_count_distinct(
-            F.when(F.col("user_id").isNotNull() & F.col("date").isNotNull(), F.struct("user_id", "date")), rsd
-        ).alias("user_days"),
-        F.approx_count_distinct("user_id", rsd).alias("users"),
-    ).first()
-    values = row.asDict()
-    small = [k for k in ("user_days", "users") if values[k] < _EXACT_BELOW]
-    if small:
-        exact = ledger_audit(ledger).first().asDict()
-        for k in small:
-            values[k] = exact[k]
-    schema = (
-        "row_count BIGINT, missing_user_rows BIGINT, missing_date_rows BIGINT, user_days BIGINT, users BIGINT"
+        distinct("user_id", "date").alias("user_days"),
+        distinct("user_id").alias("users"),
     )
-    return spark.createDataFrame([tuple(values[k] for k in values)], schema)
 
 
 # --- The same results in plain SQL (DuckDB) --------------------------------

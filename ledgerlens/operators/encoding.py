@@ -12,17 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import materialize
 
-def _parts(df: DataFrame) -> int:
-    # A fixed partition count: adaptive execution must not coalesce the range
-    # exchange differently in the two branches that read partition ids.
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+def _ranged(df: DataFrame, *cols: str) -> DataFrame:
+    """``df`` range-partitioned by ``cols``, stored with its partition ids.
+
+    Range bounds are sampled anew each time a plan runs, so the rows and the
+    offsets of their partitions must come from one stored run.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(df.repartitionByRange(parts, *cols).withColumn("_part", F.spark_partition_id()), "ranged")
 
 
 def sorted_codes(df: DataFrame, col: str, code: str) -> DataFrame:
     """``(col, code)``: the 0-based position of each distinct non-NULL value in code-point order."""
     values = df.select(col).where(F.col(col).isNotNull()).distinct()
-    ranged = values.repartitionByRange(_parts(df), F.col(col)).withColumn("_part", F.spark_partition_id())
+    ranged = _ranged(values, col)
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(col)) - 1)
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -40,9 +46,7 @@ def count_at_or_below(df: DataFrame, group: str, value: str, out: str) -> DataFr
     value and adds the group's rows in earlier partitions.  The offsets table
     has at most (partitions x groups) rows.
     """
-    ranged = df.repartitionByRange(_parts(df), F.col(group), F.col(value)).withColumn(
-        "_part", F.spark_partition_id()
-    )
+    ranged = _ranged(df, group, value)
     upto = Window.partitionBy("_part", group).orderBy(value).rangeBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.count(F.lit(1)).over(upto))
     counts = local.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))
@@ -53,3 +57,20 @@ def count_at_or_below(df: DataFrame, group: str, value: str, out: str) -> DataFr
         .withColumn(out, F.col("_local") + F.col("_offset"))
         .drop("_part", "_local", "_offset")
     )
+
+
+def share_cut(df: DataFrame, column: str, share: float) -> float | None:
+    """The least value that at least ``share`` of all non-NULL values don't exceed; NULL without any.
+
+    Equal values are counted first; running counts then need one small total
+    per partition and the rows of the one partition that holds the cut.
+    """
+    counts = _ranged(df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n")), column)
+    totals = sorted(map(tuple, counts.groupBy("_part").agg(F.sum("_n")).collect()))
+    need, before = share * sum(n for _, n in totals), 0
+    for part, n in totals:
+        if before + n >= need:
+            upto = F.sum("_n").over(Window.partitionBy("_part").orderBy(column)) + before
+            return counts.where(F.col("_part") == part).withColumn("_upto", upto).where(F.col("_upto") >= need).agg(F.min(column)).first()[0]
+        before += n
+    return None

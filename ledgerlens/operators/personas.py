@@ -97,7 +97,7 @@ def _nearest(cols: list[str], centers: list[list[float]]) -> Column:
 
 
 def persona_clusters(
-    vectors: DataFrame, k: int = 3, restarts: int = 10, seed: int = 42, max_iter: int = 300, refine: int = 20
+    vectors: DataFrame, k: int = 3, restarts: int = 10, seed: int = 42, max_iter: int = 300
 ) -> DataFrame:
     """``user_id, persona_cluster``: k-means on standardised vectors, best of ``restarts`` seeds.
 
@@ -133,7 +133,7 @@ def persona_clusters(
             best_model, best_cost = model, cost
     centers = [list(map(float, c)) for c in best_model.clusterCenters()]
     assigned = data.select("user_id", *cols).withColumn("_c", _nearest(cols, centers))
-    for _ in range(refine):
+    while True:
         rows = assigned.groupBy("_c").agg(*[F.avg(c).alias(c) for c in cols]).orderBy("_c").collect()
         new_centers = [[float(r[c]) for c in cols] for r in rows]
         ids = [r["_c"] for r in rows]

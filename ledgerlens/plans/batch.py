@@ -6,6 +6,8 @@ over the whole of its input tables.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from ledgerlens.operators import (
 from ledgerlens.operators.features import UM
 from ledgerlens.plans import store
 from ledgerlens.plans.context import Stages
+from ledgerlens.session import materialize
 from ledgerlens.sources import decode_stage
 
 
@@ -389,7 +392,7 @@ def category_spend_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per category, boosted-tree predictions of next month's category spend for the test rows."""
     s = Stages(spark, base_dir)
     frame, categories = forecasts.category_spend_frame(s.signals, s.shares)
-    split = forecasts.training_split(frame)
+    split = materialize(forecasts.training_split(frame), "category-split")
     return forecasts.category_spend_models(split, categories)
 
 
@@ -399,25 +402,14 @@ def forecast_scores(s: Stages) -> tuple[DataFrame, DataFrame]:
     Both tables are kept as stages, so the models train once per input.
     """
     inputs = [s.path("ledger_raw")]
-    scored = store.stage(s.spark, "forecast-scored", inputs, lambda: _fit_and_score(s)[0], "gbt-300-250-200")
-    test = store.stage(s.spark, "forecast-test", inputs, lambda: _fit_and_score(s)[1], "gbt-300-250-200")
+    fitted = cache(lambda: train_and_score(s.signals))  # for these two stages only
+    scored = store.stage(s.spark, "forecast-scored", inputs, lambda: fitted()[0], "gbt-300-250-200")
+    test = store.stage(s.spark, "forecast-test", inputs, lambda: fitted()[1], "gbt-300-250-200")
     return scored, test
 
 
-_FITTED: dict[str, tuple[DataFrame, DataFrame]] = {}
-
-
-def _fit_and_score(s: Stages) -> tuple[DataFrame, DataFrame]:
-    key = s.path("ledger_raw")
-    if key not in _FITTED:
-        _FITTED[key] = train_and_score(s.signals)
-    return _FITTED[key]
-
-
 def train_and_score(signal_table: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Train the spend, savings and risk models; score every row with lag-1 features and the test rows."""
-    from ledgerlens.session import materialize
-
     split = materialize(forecasts.training_split(forecasts.training_frame(signal_table)), "forecast-split")
     train = split.where(~F.col("is_test")).cache()
     # The three fits are independent Spark jobs; running them side by side
@@ -512,11 +504,13 @@ def model_sections(s: Stages) -> tuple[DataFrame, DataFrame, DataFrame, DataFram
     return anomaly_table, segments, peers, outlook
 
 
-def reports_for(s: Stages) -> DataFrame:
+def reports_for(s: Stages, user_id: str | None = None) -> DataFrame:
+    """The reports of all users, or of one."""
     anomaly_table, segments, peers, outlook = model_sections(s)
-    return reports.build_reports(
-        s.signals, s.ledger_nb, s.daily, anomaly_table, segments, peers, outlook, declared_profiles(s)
-    )
+    sections = (s.signals, s.ledger_nb, s.daily, anomaly_table, segments, peers, outlook, declared_profiles(s))
+    if user_id is not None:
+        sections = [section.where(F.col("user_id") == user_id) for section in sections]
+    return reports.build_reports(*sections)
 
 
 def user_month_reports(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -540,16 +534,17 @@ def report_lookup(spark: SparkSession, base_dir: str, user_id: str | None = None
     Without a ``user_id`` the first user in id order is shown.  Raises
     ``LookupError`` for an unknown user or month.
     """
-    all_reports = reports_for(Stages(spark, base_dir))
+    s = Stages(spark, base_dir)
+    months = s.monthly_totals
     if user_id is None:
-        first = all_reports.agg(F.min("user_id")).first()[0]
-        if first is None:
+        user_id = months.agg(F.min("user_id")).first()[0]
+        if user_id is None:
             raise LookupError("no reports")
-        user_id = first
-    found = reports.select_user_month(all_reports, user_id, year_month)
-    if found.limit(1).count() == 0:
+    # The month is settled before any model runs, and every section is built for this user alone.
+    month = reports.select_user_month(months, user_id, year_month).select("year_month").first()
+    if month is None:
         raise LookupError(f"no report for user {user_id!r}" + (f" in {year_month}" if year_month else ""))
-    return found
+    return reports.select_user_month(reports_for(s, user_id), user_id, month[0])
 
 
 def insight_prompt_export(spark: SparkSession, base_dir: str, template: str | None = None) -> DataFrame:

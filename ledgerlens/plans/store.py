@@ -12,7 +12,6 @@ which also lets an interrupted run resume after its last finished stage.
 from __future__ import annotations
 
 import hashlib
-import os
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,26 +19,24 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.session import checkpoint_dir
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return path if os.path.isabs(path) else None
+def _path(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of a path, and the path there."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def fingerprint(paths: Iterable[str], params: object = None) -> str:
-    """Short hash of the input files (path, size, mtime) and parameters."""
+def fingerprint(spark: SparkSession, paths: Iterable[str], params: object = None) -> str:
+    """Short hash of the input files (path, size, modification time) and parameters, in any store Spark reads."""
     h = hashlib.sha256(repr(params).encode())
-    for p in sorted(paths):
-        h.update(p.encode())
-        local = _local(p)
-        if local and os.path.exists(local):
-            for root, _, files in sorted(os.walk(local)) if os.path.isdir(local) else [("", [], [local])]:
-                for f in sorted(files):
-                    fp = os.path.join(root, f) if root else f
-                    st = os.stat(fp)
-                    h.update(f"{fp}:{st.st_size}:{st.st_mtime_ns}".encode())
+    for name in sorted(paths):
+        h.update(name.encode())
+        fs, path = _path(spark, name)
+        if fs.exists(path):
+            files, found = fs.listFiles(path, True), []
+            while files.hasNext():
+                f = files.next()
+                found.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+            h.update("\n".join(sorted(found)).encode())
     return h.hexdigest()[:16]
 
 
@@ -48,10 +45,8 @@ def stage_root(spark: SparkSession) -> str:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    fs, p = _path(spark, path)
+    return fs.exists(p)
 
 
 def stage(
@@ -62,7 +57,7 @@ def stage(
     params: object = None,
 ) -> DataFrame:
     """Read stage ``name`` for these inputs, building and writing it first if needed."""
-    path = f"{stage_root(spark)}/{name}-{fingerprint(inputs, params)}"
+    path = f"{stage_root(spark)}/{name}-{fingerprint(spark, inputs, params)}"
     if not _exists(spark, path + "/_SUCCESS"):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -16,6 +16,15 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions import parse_flag, parse_month, parse_plain_decimal
 
+# Whole literals, so that text after a valid one or items of another kind count as malformed.
+_QUOTED = r"""(?:'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+")"""
+_NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+
+def _whole(opening: str, item: str, closing: str) -> str:
+    return rf"(?s)\A\s*\{opening}\s*(?:{item}(?:\s*,\s*{item})*+)?\s*\{closing}\s*\z"
+
+
 _JSON_OPTIONS = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"}
 
 
@@ -51,14 +60,15 @@ def decode_number(c: Column) -> Column:
 
 def decode_list(c: Column, element: T.DataType) -> Column:
     """A list literal (single or double quotes) as an array; blank or malformed gives ``[]``."""
-    parsed = F.from_json(c, T.ArrayType(element), _JSON_OPTIONS)
+    whole = c.rlike(_whole("[", _QUOTED if isinstance(element, T.StringType) else _NUMBER, "]"))
+    parsed = F.when(whole, F.from_json(c, T.ArrayType(element), _JSON_OPTIONS))
     return F.coalesce(parsed, F.array().cast(T.ArrayType(element)))
 
 
 def decode_map(c: Column) -> Column:
     """A dict literal of quoted keys and numbers; blank, ``None`` or malformed gives ``{}``."""
     dtype = T.MapType(T.StringType(), T.DoubleType())
-    parsed = F.from_json(c, dtype, _JSON_OPTIONS)
+    parsed = F.when(c.rlike(_whole("{", rf"{_QUOTED}\s*:\s*{_NUMBER}", "}")), F.from_json(c, dtype, _JSON_OPTIONS))
     return F.coalesce(parsed, F.create_map().cast(dtype))
 
 
