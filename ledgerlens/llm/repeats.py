@@ -31,7 +31,7 @@ REACH = 200
 CROWDED = 5_000
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 _BYTES = np.random.default_rng(400).integers(0, 1 << 63, (2, 256)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-_BLOCK = 2 << 20
+_BLOCK = 1 << 20
 
 
 class PrefixHashes:

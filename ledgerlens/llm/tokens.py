@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.llm.common import text_blocks, text_buffer
 
-_KEPT_WORDS = 400_000
+_KEPT_WORDS = 200_000
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 _STOP = np.isin(np.arange(256), list(b".,;:!?"))  # occur in no special token
