@@ -44,42 +44,45 @@ def _seed_income(transactions: Column) -> Column:
     return F.when(F.size(rows) > 0, total)
 
 
+def resolved_income(default: int = DEFAULT_MONTHLY_INCOME) -> Column:
+    """An account's monthly income: declared when numeric, else the sum of its seed income, else ``default``."""
+    declared = F.col("profile.monthly_income")
+    seed = _trunc_long(_seed_income(F.col("transactions")))
+    return F.when(_parses(declared), _trunc_long(declared)).otherwise(F.coalesce(seed, F.lit(default).cast("bigint")))
+
+
 def declared_income(accounts: DataFrame, default: int = DEFAULT_MONTHLY_INCOME) -> DataFrame:
     """Per account: ``monthly_income`` and the branch that gave it (declared, transactions, default)."""
     declared = F.col("profile.monthly_income")
     seed = _seed_income(F.col("transactions"))
     return accounts.select(
         "user_id",
-        F.when(_parses(declared), _trunc_long(declared))
-        .when(seed.isNotNull(), _trunc_long(seed))
-        .otherwise(F.lit(default).cast("bigint"))
-        .alias("monthly_income"),
+        resolved_income(default).alias("monthly_income"),
         F.when(_parses(declared), "declared").when(seed.isNotNull(), "transactions").otherwise("default").alias(
             "income_source"
         ),
     )
 
 
-def earner_types(accounts: DataFrame, student_below: int = STUDENT_INCOME_BELOW) -> DataFrame:
-    """Per account: freelancer, student or salaried, and an ``is_freelancer`` flag."""
+def earner_types(accounts: DataFrame, *keep: str, student_below: int = STUDENT_INCOME_BELOW) -> DataFrame:
+    """Per account: freelancer, student or salaried, and an ``is_freelancer`` flag; further columns to ``keep`` follow."""
     declared = F.col("profile.monthly_income")
     occupation = F.lower(F.col("profile.occupation"))
     text_income = declared.isNotNull() & ~_parses(declared)
-    income = declared_income(accounts).select("user_id", F.col("monthly_income").alias("_income"))
     kind = (
         F.when(text_income, "freelancer")
-        .when(F.coalesce(occupation.contains("student"), F.lit(False)) | (F.col("_income") < student_below), "student")
+        .when(F.coalesce(occupation.contains("student"), F.lit(False)) | (resolved_income() < student_below), "student")
         .otherwise("salaried")
     )
     return (
-        accounts.join(income, "user_id")
-        .withColumn("earner_type", kind)
+        accounts.withColumn("earner_type", kind)
         .select(
             "user_id",
             "earner_type",
             ((F.col("earner_type") == "freelancer") | F.coalesce(occupation.contains("freelanc"), F.lit(False))).alias(
                 "is_freelancer"
             ),
+            *keep,
         )
     )
 
@@ -92,13 +95,12 @@ def signed_seed_amount(amount: Column, type_: Column) -> Column:
 
 def flatten_accounts(accounts: DataFrame, default: int = DEFAULT_MONTHLY_INCOME) -> DataFrame:
     """One ledger row per seed transaction, with profile fields repeated and signs applied."""
-    income = declared_income(accounts, default).select("user_id", F.col("monthly_income").alias("_income"))
     declared = F.col("profile.monthly_income")
-    rows = accounts.join(income, "user_id").select(
+    rows = accounts.select(
         "user_id",
         F.col("profile.age").alias("age"),
         F.col("profile.occupation").alias("occupation"),
-        F.col("_income").alias("monthly_income"),
+        resolved_income(default).alias("monthly_income"),
         (declared.isNotNull() & ~_parses(declared)).alias("is_variable_income"),
         F.coalesce(F.col("profile.persona_label"), F.lit("base_template")).alias("persona_label"),
         F.posexplode("transactions").alias("txn_index", "t"),
@@ -150,9 +152,7 @@ def combined_ledger(accounts: DataFrame, raw: DataFrame, default: int = DEFAULT_
         F.lit(None).cast("bigint").alias("txn_id"),
         *[c for c in COMBINED_COLUMNS if c not in ("source", "txn_id")],
     )
-    people = declared_income(accounts, default).join(earner_types(accounts), "user_id").select(
-        "user_id", F.col("monthly_income").alias("_declared"), "is_freelancer"
-    )
+    people = earner_types(accounts.withColumn("_declared", resolved_income(default)), "_declared")
     ledger_rows = raw.join(people, "user_id", "left").select(
         F.lit("ledger").alias("source"),
         "txn_id",
@@ -198,8 +198,8 @@ def scale_to_spend_floor(ledger: DataFrame, targets: DataFrame, floor: float = 0
     rows = rows.join(targets.select(*UM, F.col("target").alias("_target")), UM, "left")
     ratio = F.col("_spend").cast("double") / F.col("_income").cast("double")
     scaled_month = (F.col("_income") > 0) & (F.col("_spend") > 0) & (ratio < floor) & F.col("_target").isNotNull()
-    factor = F.col("_target") / F.greatest(ratio, F.lit(0.001))
-    scaled = F.least((F.col("amount").cast("double") * factor).cast("bigint"), F.lit(-20))
+    scaled = F.col("amount").cast("double") * F.col("_target") / F.greatest(ratio, F.lit(0.001))
+    scaled = F.least(scaled.cast("bigint"), F.lit(-20))
     amount = F.when(scaled_month & (F.col("amount") < 0), scaled.cast("decimal(18,2)")).otherwise(F.col("amount"))
     return rows.withColumn("amount", amount.cast("decimal(18,2)")).select(*cols)
 
@@ -309,8 +309,9 @@ def assemble_ledger(
     index, cap overspend, stamp each row with its month's income and add the
     income-first balance.  Seed rows, which have no ``txn_id``, get a stable
     id hashed from (user, position) so every step has a unique tie-breaker.
-    Rows without a parseable date or user are left out of the month steps,
-    and repeated copies of one exported record count once.
+    Rows without a real date or a user belong to no user-month: they pass
+    through with their amount and no balance.  Repeated copies of one exported
+    record count once.
     The combined table is checkpointed once so the month steps start from a
     short lineage.
     """
@@ -325,13 +326,14 @@ def assemble_ledger(
         }
     ).withColumn("year_month", F.date_format("date", "yyyy-MM"))
     # Exported rows repeated with the same txn_id are copies of one record.
-    typed = typed.where(F.col("date").isNotNull() & F.col("user_id").isNotNull()).dropDuplicates(["txn_id"])
-    typed = materialize(typed, "assembly")
-    step = scale_to_spend_floor(typed, targets)
+    typed = materialize(typed.dropDuplicates(["txn_id"]), "assembly")
+    in_month = F.col("date").isNotNull() & F.col("user_id").isNotNull()
+    step = scale_to_spend_floor(typed.where(in_month), targets)
     step = apply_period_index(step, factors)
     step = cap_overspend(step)
     step = attach_month_income(step)
-    return add_income_first_balance(step, earner_types(accounts))
+    dated = add_income_first_balance(step, earner_types(accounts))
+    return dated.unionByName(typed.where(~in_month), allowMissingColumns=True)
 
 
 # --- The same results in plain SQL (DuckDB) --------------------------------

@@ -14,10 +14,9 @@ Order of the rules (each later rule sees the output of the earlier ones):
 5. fill ``Unknown Merchant`` / ``Unknown``, map ``Restaurant`` to ``Food``;
 6. sign amounts by type, add calendar fields and a running balance per user.
 
-Scale: the whole cleaning shuffles the ledger once, hash-partitioned by
-``(user_id, date)``.  The duplicate window (partitioned by a superset of those
-keys) and the per-day running sums reuse that partitioning.  The running
-balance is computed in two levels -- within a user-day, plus the user's total
+Scale: the cleaning shuffles the ledger once, by all columns that decide
+whether records are duplicates, so that even one user's busiest day is spread
+over many tasks.  The running balance is computed in two levels -- within a user-day, plus the user's total
 of all earlier days -- so a user holding a large share of all rows is still
 spread over one task per day instead of one task for the whole history.
 """
@@ -30,11 +29,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import (
-    clean_label,
+    collapse_spaces,
     parse_flag_words,
     parse_iso_date,
     parse_plain_decimal,
     sentence_case,
+    title_case_runs,
 )
 from ledgerlens.schemas import LEDGER_COLUMNS
 
@@ -64,17 +64,28 @@ CATEGORY_SYNONYMS = {"Restaurant": "Food"}
 
 def parse_records(raw: DataFrame) -> DataFrame:
     """Typed and text-normalised records, before any row is dropped."""
-    return raw.withColumns(
+    # White space first, in a step of its own: title-casing refers to its input several times.
+    return raw.withColumns({c: collapse_spaces(F.col(c)) for c in TEXT_COLUMNS}).withColumns(
         {
             "date": parse_iso_date(F.col("date")),
             "amount": parse_plain_decimal(F.col("amount")),
             "recurring": parse_flag_words(F.col("recurring")),
-            "type": sentence_case(clean_label(F.col("type"))),
-            "category": clean_label(F.col("category")),
-            "merchant": clean_label(F.col("merchant")),
-            "payment_mode": clean_label(F.col("payment_mode")),
-            "occupation": clean_label(F.col("occupation")),
+            **{c: title_case_runs(F.col(c)) for c in TEXT_COLUMNS},
         }
+    ).withColumn("type", sentence_case(F.col("type")))
+
+
+def complete_records(raw: DataFrame) -> DataFrame:
+    """Raw records whose date and amount parse and that have a type and a category.
+
+    Text normalisation never makes a value NULL, and duplicates agree in these
+    columns, so the test can run on the raw columns before anything else.
+    """
+    return raw.where(
+        parse_iso_date(F.col("date")).isNotNull()
+        & parse_plain_decimal(F.col("amount")).isNotNull()
+        & F.col("type").isNotNull()
+        & F.col("category").isNotNull()
     )
 
 
@@ -87,8 +98,7 @@ def mark_duplicates(parsed: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy(*DUPLICATE_KEY).orderBy("txn_id")
     return (
-        parsed.repartition("user_id", "date")
-        .withColumn("kept_txn_id", F.first("txn_id").over(w))
+        parsed.withColumn("kept_txn_id", F.first("txn_id").over(w))
         .withColumn("is_kept", F.row_number().over(w) == 1)
         .withColumn("is_first_copy", F.coalesce(F.lag("txn_id").over(w) != F.col("txn_id"), F.lit(True)))
     )
@@ -171,14 +181,20 @@ def clean_ledger(raw: DataFrame, balance: bool = True) -> DataFrame:
     With ``balance=False`` the ``running_balance`` column is left out, which
     saves the second pass that every feature stage would otherwise pay for.
     """
-    marked = mark_duplicates(parse_records(raw))
-    valid = marked.where(F.col("is_kept") & invalid_reason().isNull())
-    shaped = add_calendar(normalize_sign(fill_defaults(valid)))
+    kept = mark_duplicates(parse_records(complete_records(raw))).where("is_kept")
+    shaped = add_calendar(normalize_sign(fill_defaults(kept)))
     if not balance:
         return shaped.select(*[c for c in LEDGER_COLUMNS if c != "running_balance"])
     return running_balance(shaped).select(*LEDGER_COLUMNS)
 
 
+def ledger_arrivals(raw: DataFrame) -> DataFrame:
+    """The cleaned ledger with ``arrived_at``, when a record or a duplicate of it was first recorded."""
+    records = parse_records(complete_records(raw)).groupBy(*DUPLICATE_KEY)
+    first = records.agg(F.min("txn_id").alias("txn_id"), F.min("recorded_at").alias("arrived_at"))
+    return add_calendar(normalize_sign(fill_defaults(first)))
+
+
 def duplicate_transactions(raw: DataFrame) -> DataFrame:
     """Records dropped as duplicates, with the ``txn_id`` kept in their place."""
     marked = mark_duplicates(parse_records(raw))

@@ -103,6 +103,29 @@ def month_aggregates(ledger: DataFrame) -> DataFrame:
     )
 
 
+def monthly_totals_history(arrivals: DataFrame) -> DataFrame:
+    """Each user-month's totals as they stood at the end of every month in which rows of it arrived.
+
+    ``arrivals`` is the ledger with ``arrived_at``.  Rows after a user-month's
+    first restate totals that may have been reported before.
+    """
+    amounts = known_users(arrivals).where(F.col("amount") != 0)
+    changes = amounts.groupBy(*UM, F.date_format("arrived_at", "yyyy-MM").alias("as_of_month")).agg(
+        F.coalesce(F.sum(_spend()), _zero()).cast("decimal(28,2)").alias("spending_change"),
+        F.coalesce(F.sum(_income()), _zero()).cast("decimal(28,2)").alias("income_change"),
+    )
+    so_far = Window.partitionBy(*UM).orderBy("as_of_month")
+    return changes.select(
+        *UM,
+        "as_of_month",
+        F.sum("spending_change").over(so_far).cast("decimal(28,2)").alias("total_spending"),
+        F.sum("income_change").over(so_far).cast("decimal(28,2)").alias("total_income"),
+        "spending_change",
+        "income_change",
+        (F.row_number().over(so_far) > 1).alias("is_restatement"),
+    )
+
+
 def _totals_columns(agg: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     rate = savings_rate(F.col("total_income"), F.col("total_spending"))
     return agg.where(F.col("nonzero_rows") > 0).withColumns(
@@ -384,6 +407,22 @@ monthly_features AS (
 )"""
 
 DAILY_FEATURES_SQL = f"WITH {FEATURE_CTES}\nSELECT * FROM daily"
+MONTHLY_TOTALS_HISTORY_SQL = f"""WITH {LEDGER_CTES},
+arrived AS (
+  SELECT l.txn_id, l.user_id, l.year_month, l.amount, strftime(min(r.recorded_at), '%Y-%m') AS as_of_month
+  FROM ledger l JOIN ranked r ON r.kept_txn_id = l.txn_id
+  WHERE l.user_id IS NOT NULL AND l.amount <> 0
+  GROUP BY l.txn_id, l.user_id, l.year_month, l.amount
+),
+changes AS (
+  SELECT user_id, year_month, as_of_month, CAST(sum(greatest(-amount, 0)) AS DECIMAL(28,2)) AS spending_change,
+    CAST(sum(greatest(amount, 0)) AS DECIMAL(28,2)) AS income_change
+  FROM arrived GROUP BY user_id, year_month, as_of_month
+)
+SELECT user_id, year_month, as_of_month, CAST(sum(spending_change) OVER w AS DECIMAL(28,2)) AS total_spending,
+  CAST(sum(income_change) OVER w AS DECIMAL(28,2)) AS total_income, spending_change, income_change,
+  row_number() OVER w > 1 AS is_restatement
+FROM changes WINDOW w AS (PARTITION BY user_id, year_month ORDER BY as_of_month)"""
 MONTHLY_TOTALS_SQL = (
     f"WITH {FEATURE_CTES}\nSELECT user_id, year_month, total_spending, total_income, savings_rate, savings_level "
     "FROM monthly"

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.features import UM
 from ledgerlens.operators.patterns import by_month
 from ledgerlens.operators.signals import SIGNAL_CTES
+from ledgerlens.session import materialize
 
 LAG_MEASURES = (
     "total_spending",
@@ -71,6 +72,22 @@ def _assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep").transform(df)
 
 
+def training_rows(train: DataFrame, features: Sequence[str] = LAG1_FEATURES) -> DataFrame:
+    """``train`` with ``features`` as one vector, stored in sorted partitions of about 50,000 rows.
+
+    Boosting runs a dozen short stages per tree.  A short lineage and no more
+    partitions than the rows need keep each of them cheap, and row samples
+    don't depend on how the input was laid out.
+    """
+    parts = train.count() // 50_000 + 1
+    rows = train.repartition(parts, *train.columns).sortWithinPartitions(*train.columns)
+    return materialize(_assemble(rows, features).drop(*features), "training-rows")
+
+
+def _prepared(train: DataFrame, features: Sequence[str]) -> DataFrame:
+    return train if "features" in train.columns else training_rows(train, features)
+
+
 def fit_regressor(
     train: DataFrame,
     label: str,
@@ -82,7 +99,10 @@ def fit_regressor(
     feature_subset: str = "all",
     seed: int = 42,
 ):
-    """Boosted regression trees (squared error) on ``features`` -> ``label``."""
+    """Boosted regression trees (squared error) on ``features`` -> ``label``.
+
+    Models that share ``train`` can share one :func:`training_rows` of it.
+    """
     gbt = GBTRegressor(
         featuresCol="features",
         labelCol=label,
@@ -94,7 +114,7 @@ def fit_regressor(
         lossType="squared",
         seed=seed,
     )
-    return gbt.fit(_assemble(train, features).withColumn(label, F.col(label).cast("double")))
+    return gbt.fit(_prepared(train, features).withColumn(label, F.col(label).cast("double")))
 
 
 def fit_spend_model(train: DataFrame, features: Sequence[str] = LAG1_FEATURES, seed: int = 42):
@@ -145,7 +165,7 @@ def fit_risk_model(train: DataFrame, features: Sequence[str] = LAG1_FEATURES, se
         lossType="logistic",
         seed=seed,
     )
-    data = _assemble(train, features).withColumn("_label", F.col("overspend_risk").cast("double"))
+    data = _prepared(train, features).withColumn("_label", F.col("overspend_risk").cast("double"))
     return _ProbabilityOfTrue(gbt.fit(data))
 
 
@@ -191,12 +211,12 @@ def category_spend_frame(signals: DataFrame, shares: DataFrame) -> tuple[DataFra
 
 
 def category_spend_models(
-    split: DataFrame, categories: list[str], trees: int = 200, seed: int = 42, parallel: int = 8
+    split: DataFrame, categories: list[str], trees: int = 200, seed: int = 42, parallel: int = 16
 ) -> DataFrame:
     """One regressor per category (200 trees, rate 0.05, depth 5); predictions for the test rows."""
     feats = [*LAG1_FEATURES, *[f"cat_{i}" for i in range(len(categories))]]
-    train = split.where(~F.col("is_test")).cache()
-    test = split.where(F.col("is_test")).cache()
+    train = training_rows(split.where(~F.col("is_test")), feats)
+    test = split.where(F.col("is_test"))
 
     def one(i: int) -> DataFrame:
         model = fit_regressor(train, f"cat_{i}_next", feats, trees, 0.05, 5, 1.0, "all", seed)

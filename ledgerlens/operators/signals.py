@@ -8,6 +8,8 @@ single shuffle and a single sort.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,12 +103,14 @@ def category_shift(monthly: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     in both months with previous spend > 0 count.
     """
     prev = F.lag("category_spend_dict").over(by_month())
-    shifted = F.map_filter(
-        F.col("category_spend_dict"),
-        lambda k, v: (F.try_element_at(F.col("_prev_dict"), k) > 0)
-        & (F.abs(v - F.try_element_at(F.col("_prev_dict"), k)) / F.try_element_at(F.col("_prev_dict"), k)
-           > t.category_shift),
-    )
+    limit = F.lit(Decimal(str(t.category_shift)))
+
+    def moved(category: Column, spend: Column) -> Column:
+        # Money as decimals, so that a move of exactly the limit doesn't count.
+        before = F.try_element_at(F.col("_prev_dict"), category).cast("decimal(28,2)")
+        return (before > 0) & (F.abs(spend.cast("decimal(28,2)") - before) > before * limit)
+
+    shifted = F.map_filter(F.col("category_spend_dict"), moved)
     return (
         monthly.withColumn("_prev_dict", prev)
         .withColumn(
@@ -294,7 +298,8 @@ sig_pct AS (
     END AS comp_income_change_pct,
     CASE WHEN prev_dict IS NULL THEN 0 ELSE (
       SELECT count(*) FROM (SELECT unnest(map_keys(category_spend_dict)) AS k, unnest(map_values(category_spend_dict)) AS v)
-      WHERE prev_dict[k] > 0 AND abs(v - prev_dict[k]) / prev_dict[k] > 0.2) END AS comp_category_shift_count,
+      WHERE prev_dict[k] > 0
+        AND abs(CAST(v AS DECIMAL(18,2)) - CAST(prev_dict[k] AS DECIMAL(18,2))) * 5 > CAST(prev_dict[k] AS DECIMAL(18,2))) END AS comp_category_shift_count,
     cash_vs_digital_ratio - comp_prev_cash_ratio AS comp_cash_ratio_change,
     lag(comp_weekend_share) OVER (PARTITION BY user_id ORDER BY year_month) AS comp_prev_weekend_share,
     CASE WHEN comp_trend_3mo IS NULL OR comp_trend_3mo = 0 THEN NULL

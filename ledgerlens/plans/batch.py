@@ -129,6 +129,11 @@ def monthly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return Stages(spark, base_dir, share_ledger=False).monthly_totals
 
 
+def monthly_totals_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each user-month's totals changed as late records arrived."""
+    return features.monthly_totals_history(cleaning.ledger_arrivals(Stages(spark, base_dir).raw))
+
+
 def category_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user, month and category: spend and share of the month's spend."""
     return Stages(spark, base_dir, share_ledger=False).shares
@@ -321,6 +326,11 @@ def transaction_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("txn_id", "user_id", "z_score", "spike_flag", "iso_anomaly", "final_anomaly")
 
 
+def anomaly_reason_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user and month, anomalous transactions by what flagged them."""
+    return anomalies.reason_breakdown(_anomaly_table(Stages(spark, base_dir)))
+
+
 # --- personas -----------------------------------------------------------------------
 
 def user_feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -355,7 +365,7 @@ def next_month_targets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _split(s: Stages) -> DataFrame:
-    return forecasts.training_split(forecasts.training_frame(s.signals))
+    return forecasts.training_split(materialize(forecasts.training_frame(s.signals), "training-frame"))
 
 
 def training_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -392,7 +402,7 @@ def category_spend_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per category, boosted-tree predictions of next month's category spend for the test rows."""
     s = Stages(spark, base_dir)
     frame, categories = forecasts.category_spend_frame(s.signals, s.shares)
-    split = materialize(forecasts.training_split(frame), "category-split")
+    split = forecasts.training_split(materialize(frame, "category-frame"))
     return forecasts.category_spend_models(split, categories)
 
 
@@ -410,8 +420,9 @@ def forecast_scores(s: Stages) -> tuple[DataFrame, DataFrame]:
 
 def train_and_score(signal_table: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Train the spend, savings and risk models; score every row with lag-1 features and the test rows."""
-    split = materialize(forecasts.training_split(forecasts.training_frame(signal_table)), "forecast-split")
-    train = split.where(~F.col("is_test")).cache()
+    frame = materialize(forecasts.training_frame(signal_table), "training-frame")
+    split = forecasts.training_split(frame)
+    train = forecasts.training_rows(split.where(~F.col("is_test")))
     # The three fits are independent Spark jobs; running them side by side
     # overlaps their per-tree scheduling overhead.
     from concurrent.futures import ThreadPoolExecutor
@@ -426,8 +437,7 @@ def train_and_score(signal_table: DataFrame) -> tuple[DataFrame, DataFrame]:
         out = forecasts.apply_model(savings, out, feats, "pred_next_savings")
         return forecasts.apply_risk(risk, out, feats)
 
-    frame = forecasts.training_frame(signal_table).na.drop(subset=list(feats))
-    return score(frame), score(split.where(F.col("is_test")))
+    return score(frame.na.drop(subset=list(feats))), score(split.where(F.col("is_test")))
 
 
 def spend_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:

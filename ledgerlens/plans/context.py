@@ -17,7 +17,8 @@ class Stages:
 
     ``base_dir`` holds ``ledger_raw``, ``accounts``, ``month_factors``,
     ``spend_targets`` and ``signal_exports`` as ``<name>.parquet``.
-    Nothing is materialised here; each property is a lazy plan.
+    The cleaned ledger and the signal table are stored on first use; the other
+    properties are lazy plans.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, share_ledger: bool = True):
@@ -84,7 +85,8 @@ class Stages:
 
     @cached_property
     def signals(self) -> DataFrame:
-        return signals.user_month_signals(self.monthly, self.daily, self.shares)
+        """The signal table, stored once: every section of a report and every model reads it."""
+        return materialize(signals.user_month_signals(self.monthly, self.daily, self.shares), "signals")
 
     @cached_property
     def vectors(self) -> DataFrame:

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
+from ledgerlens.functions import parse_iso_date
 from ledgerlens.operators import adjustment
+from ledgerlens.plans.context import Stages
 from ledgerlens.sources import conform, decode_stage
 
 TS = dt.datetime(2024, 1, 1)
@@ -145,3 +147,19 @@ def test_conform_requires_columns(spark):
     ok = conform(df, schemas.RAW_LEDGER, ["txn_id"])
     assert ok.columns == [f.name for f in schemas.RAW_LEDGER.fields]
     assert ok.select(F.col("amount").isNull()).first()[0]
+
+
+def test_assembly_keeps_rows_outside_any_user_month(spark, sf0001):
+    """Rows without a real date or a user pass through with their amounts, one per record."""
+    s = Stages(spark, sf0001)
+    combined = adjustment.combined_ledger(s.accounts, s.raw)
+    outside = parse_iso_date(F.col("date")).isNull() | F.col("user_id").isNull()
+    want = combined.where(outside & (F.col("source") == "ledger")).dropDuplicates(["txn_id"])
+    out = adjustment.assemble_ledger(s.accounts, s.raw, s.spend_targets, s.month_factors)
+    found = out.where((F.col("date").isNull() | F.col("user_id").isNull()) & (F.col("source") == "ledger"))
+    assert want.count() > 0
+    assert sorted(found.select("txn_id", "amount").collect()) == sorted(want.select("txn_id", "amount").collect())
+    assert found.where("running_balance IS NOT NULL").count() == 0
+    # Every other record has a balance, and none appears twice.
+    assert out.where("date IS NOT NULL AND user_id IS NOT NULL AND running_balance IS NULL").count() == 0
+    assert out.count() == out.select("txn_id").distinct().count()

@@ -17,6 +17,7 @@ CASES = [
     ("daily_features", batch.daily_features, features.DAILY_FEATURES_SQL, ["user_id", "date"]),
     ("monthly_totals", batch.monthly_totals, features.MONTHLY_TOTALS_SQL, UM),
     ("category_share", batch.category_share, features.CATEGORY_SHARE_SQL, [*UM, "category"]),
+    ("monthly_totals_history", batch.monthly_totals_history, features.MONTHLY_TOTALS_HISTORY_SQL, [*UM, "as_of_month"]),
     ("global_top_merchants", batch.global_top_merchants, features.GLOBAL_TOP_MERCHANTS_SQL, ["rank"]),
     ("recurring_merchants", batch.recurring_merchants, features.RECURRING_MERCHANTS_SQL, ["user_id", "merchant"]),
     ("recurring_spend", batch.recurring_spend, features.RECURRING_SPEND_SQL, UM),

@@ -5,7 +5,7 @@ import datetime as dt
 from conftest import raw_rows
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import cleaning, features, patterns, signals
+from ledgerlens.operators import anomalies, cleaning, features, patterns, signals
 
 TS = dt.datetime(2024, 1, 1)
 UM = ["user_id", "year_month"]
@@ -165,3 +165,17 @@ def test_category_overspend_uses_previous_month_with_spend(spark):
     assert out["2024-03"]["top_overspend_category"] == "Food"
     assert abs(out["2024-03"]["top_overspend_share_change"] - 20.0) < 1e-9
     assert out["2024-01"]["top_overspend_category"] is None
+
+
+def test_a_category_shift_of_exactly_a_fifth_does_not_count(spark):
+    months = [("u", "2025-01", {"Food": 3.30, "Rent": 100.0}), ("u", "2025-02", {"Food": 3.96, "Rent": 120.01})]
+    monthly = spark.createDataFrame(months, "user_id string, year_month string, category_spend_dict map<string,double>")
+    counts = {r.year_month: r.comp_category_shift_count for r in signals.category_shift(monthly).collect()}
+    assert counts == {"2025-01": 0, "2025-02": 1}
+
+
+def test_anomalies_by_reason(spark):
+    rows = [("u", True, False), ("u", True, True), ("u", False, True), ("u", False, False), ("v", False, False), (None, True, True)]
+    table = spark.createDataFrame([(u, "2025-01", s, i) for u, s, i in rows], "user_id string, year_month string, spike_flag boolean, iso_anomaly boolean")
+    found = {tuple(r) for r in anomalies.reason_breakdown(table).collect()}
+    assert found == {("u", "2025-01", 1, 1, 1, 3), ("v", "2025-01", 0, 0, 0, 0)}
