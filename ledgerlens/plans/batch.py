@@ -6,6 +6,7 @@ over the whole of its input tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -425,8 +426,6 @@ def train_and_score(signal_table: DataFrame) -> tuple[DataFrame, DataFrame]:
     train = forecasts.training_rows(split.where(~F.col("is_test")))
     # The three fits are independent Spark jobs; running them side by side
     # overlaps their per-tree scheduling overhead.
-    from concurrent.futures import ThreadPoolExecutor
-
     fits = (forecasts.fit_spend_model, forecasts.fit_savings_model, forecasts.fit_risk_model)
     with ThreadPoolExecutor(max_workers=3) as pool:
         spend, savings, risk = pool.map(lambda fit: fit(train), fits)
@@ -505,11 +504,12 @@ def declared_profiles(s: Stages) -> DataFrame:
 
 def model_sections(s: Stages) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Anomalies, segments, peer comparison and forecast outlook from the trained models."""
-    anomaly_table = _anomaly_table(s)
-    clusters = _clusters(s)
+    # Each model trains in many short jobs, so the three run side by side over the stored signal table.
+    s.signals
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        anomaly_table, clusters, (scored, _) = pool.map(lambda build: build(s), (_anomaly_table, _clusters, forecast_scores))
     segments = clusters.join(personas.segment_descriptions(clusters, s.vectors), "persona_cluster")
     peers = personas.peer_comparison(clusters, s.vectors)
-    scored, _ = forecast_scores(s)
     outlook = reports.forecast_outlook(forecasts.latest_forecast(scored), s.monthly_totals)
     return anomaly_table, segments, peers, outlook
 
