@@ -21,6 +21,7 @@ from ledgerlens.config import DEFAULT_MONTHLY_INCOME, STUDENT_INCOME_BELOW
 from ledgerlens.functions import PLAIN_DECIMAL, parse_plain_decimal
 from ledgerlens.operators.cleaning import LEDGER_CTES
 from ledgerlens.operators.features import UM
+from ledgerlens.session import materialize
 
 _NUM = "decimal(38,6)"
 
@@ -170,12 +171,12 @@ def combined_ledger(accounts: DataFrame, raw: DataFrame, default: int = DEFAULT_
     return seed.select(*COMBINED_COLUMNS).unionByName(ledger_rows.select(*COMBINED_COLUMNS))
 
 
-def _month_sums(df: DataFrame) -> DataFrame:
+def _month_sums(df: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     """``df`` with its user-month's spend (``_spend``), income (``_income``) and last expense id (``_last_id``).
 
-    The sums are a partially aggregated ``groupBy`` joined back on (user,
-    month) rather than a window, so a month holding a large share of rows is
-    split by the skew-join handling instead of landing in one task.
+    Columns of ``targets`` (one row per user-month) come along.  The sums are
+    stored before they are joined back: Spark then knows their size, and
+    splits a month that holds a large share of all rows.
     """
     a = F.col("amount")
     sums = df.groupBy(*UM).agg(
@@ -183,7 +184,10 @@ def _month_sums(df: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(a > 0, a)), F.lit(0)).alias("_income"),
         F.max(F.when(a < 0, F.struct("date", "txn_id"))).alias("_last"),
     )
-    return df.join(sums.select(*UM, "_spend", "_income", F.col("_last.txn_id").alias("_last_id")), UM)
+    sums = sums.select(*UM, "_spend", "_income", F.col("_last.txn_id").alias("_last_id"))
+    if targets is not None:
+        sums = sums.join(targets, UM, "left")
+    return df.join(materialize(sums, "month-sums"), UM)
 
 
 def scale_to_spend_floor(ledger: DataFrame, targets: DataFrame, floor: float = 0.5) -> DataFrame:
@@ -194,8 +198,7 @@ def scale_to_spend_floor(ledger: DataFrame, targets: DataFrame, floor: float = 0
     or at or above the floor, keep their amounts.
     """
     cols = ledger.columns
-    rows = _month_sums(ledger.where(F.col("user_id").isNotNull()))
-    rows = rows.join(targets.select(*UM, F.col("target").alias("_target")), UM, "left")
+    rows = _month_sums(ledger.where(F.col("user_id").isNotNull()), targets.select(*UM, F.col("target").alias("_target")))
     ratio = F.col("_spend").cast("double") / F.col("_income").cast("double")
     scaled_month = (F.col("_income") > 0) & (F.col("_spend") > 0) & (ratio < floor) & F.col("_target").isNotNull()
     scaled = F.col("amount").cast("double") * F.col("_target") / F.greatest(ratio, F.lit(0.001))
@@ -275,10 +278,11 @@ def add_income_first_balance(ledger: DataFrame, earners: DataFrame) -> DataFrame
         earners.select("user_id", F.col("is_freelancer").alias("_freelancer")), "user_id", "left"
     )
     prio = F.when(F.coalesce(F.col("_freelancer"), F.lit(False)) & (F.col("amount") <= 0), 1).otherwise(0)
-    rows = rows.withColumn("_prio", prio)
     # Blocks of (month, priority, date) are small; each block sums its rows by
-    # txn_id and adds the user's total of all earlier blocks.
+    # txn_id and adds the user's total of all earlier blocks.  Rows are dealt by
+    # block, as the join above would leave all of a user's rows together.
     block = ["year_month", "_prio", "date"]
+    rows = rows.withColumn("_prio", prio).repartition("user_id", *block)
     in_block = Window.partitionBy("user_id", *block).orderBy("txn_id").rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy("user_id").orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -289,7 +293,7 @@ def add_income_first_balance(ledger: DataFrame, earners: DataFrame) -> DataFrame
     )
     return (
         rows.withColumn("_in", F.sum("amount").over(in_block))
-        .join(offsets, ["user_id", *block])
+        .join(materialize(offsets, "block-offsets"), ["user_id", *block])
         .withColumn("running_balance", (F.col("_offset") + F.col("_in")).cast("decimal(28,2)"))
         .select(*cols, "running_balance")
     )
@@ -316,7 +320,6 @@ def assemble_ledger(
     short lineage.
     """
     from ledgerlens.functions import parse_iso_date
-    from ledgerlens.session import materialize
 
     combined = combined_ledger(accounts, raw, default)
     typed = combined.withColumns(

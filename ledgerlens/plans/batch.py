@@ -62,7 +62,7 @@ def spend_floor_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def period_index_adjustment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expenses multiplied by their month's price index."""
-    s = Stages(spark, base_dir, share_ledger=False)
+    s = Stages(spark, base_dir)
     return adjustment.period_index_adjustment(s.ledger_nb, s.month_factors)
 
 
@@ -102,32 +102,34 @@ def ledger_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records dropped as duplicates, with the record kept in their place."""
-    return cleaning.duplicate_transactions(Stages(spark, base_dir).raw)
+    s = Stages(spark, base_dir)
+    return s.stored("duplicates", lambda: cleaning.duplicate_transactions(s.raw))
 
 
 def invalid_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records dropped for a missing or unparseable required field."""
-    return cleaning.invalid_transactions(Stages(spark, base_dir).raw)
+    s = Stages(spark, base_dir)
+    return s.stored("invalid", lambda: cleaning.invalid_transactions(s.raw))
 
 
 def ledger_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact one-row count summary of the cleaned ledger."""
-    return cleaning.ledger_audit(Stages(spark, base_dir, share_ledger=False).ledger_nb)
+    return cleaning.ledger_audit(Stages(spark, base_dir).ledger_nb)
 
 
 def ledger_audit_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """The count summary with approximate distinct user-days and users."""
-    return cleaning.ledger_audit_approx(Stages(spark, base_dir, share_ledger=False).ledger_nb)
+    return cleaning.ledger_audit_approx(Stages(spark, base_dir).ledger_nb)
 
 
 def daily_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and active day: counts, spend, income, mean size, weekend share."""
-    return Stages(spark, base_dir, share_ledger=False).daily
+    return Stages(spark, base_dir).daily
 
 
 def monthly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and month: spend, income, savings rate and level."""
-    return Stages(spark, base_dir, share_ledger=False).monthly_totals
+    return Stages(spark, base_dir).monthly_totals
 
 
 def monthly_totals_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,12 +139,13 @@ def monthly_totals_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user, month and category: spend and share of the month's spend."""
-    return Stages(spark, base_dir, share_ledger=False).shares
+    return Stages(spark, base_dir).shares
 
 
 def global_top_merchants(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three merchants with the most spend."""
-    return features.global_top_merchants(Stages(spark, base_dir, share_ledger=False).ledger_nb)
+    s = Stages(spark, base_dir)
+    return s.stored("top-merchants", lambda: features.global_top_merchants(s.ledger_nb))
 
 
 def monthly_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -153,27 +156,27 @@ def monthly_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def recurring_merchants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user, merchants seen in at least three distinct months."""
-    return features.recurring_merchants(Stages(spark, base_dir, share_ledger=False).ledger_nb)
+    return features.recurring_merchants(Stages(spark, base_dir).ledger_nb)
 
 
 def recurring_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and month, spend at recurring merchants."""
-    return features.recurring_spend(Stages(spark, base_dir, share_ledger=False).ledger_nb)
+    return features.recurring_spend(Stages(spark, base_dir).ledger_nb)
 
 
 def cash_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and month, cash and other spend and the cash share."""
-    return features.cash_ratio(Stages(spark, base_dir, share_ledger=False).ledger_nb)
+    return features.cash_ratio(Stages(spark, base_dir).ledger_nb)
 
 
 def top_merchants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and month, the five merchants with most spend."""
-    return features.top_merchants(Stages(spark, base_dir, share_ledger=False).ledger_nb)
+    return features.top_merchants(Stages(spark, base_dir).ledger_nb)
 
 
 def income_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and month, income spread over the last three recorded months."""
-    out = features.income_volatility(Stages(spark, base_dir, share_ledger=False).monthly_totals)
+    out = features.income_volatility(Stages(spark, base_dir).monthly_totals)
     return out.select(*UM, "income_3m_std", "income_3m_cv", "income_volatility_level")
 
 
@@ -206,29 +209,29 @@ def payment_preference(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weekend_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and month, mean daily spend and weekend share of active days."""
-    return patterns.weekend_pattern(Stages(spark, base_dir, share_ledger=False).daily)
+    return patterns.weekend_pattern(Stages(spark, base_dir).daily)
 
 
 def daily_spikes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and month, days of unusually high spend."""
-    return patterns.daily_spikes(Stages(spark, base_dir, share_ledger=False).daily)
+    return patterns.daily_spikes(Stages(spark, base_dir).daily)
 
 
 def category_overspend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and month, categories whose share rose more than ten points."""
-    return patterns.category_overspend(Stages(spark, base_dir, share_ledger=False).shares)
+    return patterns.category_overspend(Stages(spark, base_dir).shares)
 
 
 def spending_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and month, spend change against the previous recorded month."""
-    out = patterns.spending_trend(Stages(spark, base_dir, share_ledger=False).monthly_totals)
+    out = patterns.spending_trend(Stages(spark, base_dir).monthly_totals)
     return out.select(*UM, "prev_total_spending", "spend_change_pct", "spending_trend")
 
 
 def user_month_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
     """The behaviour-pattern table."""
     s = Stages(spark, base_dir)
-    return patterns.user_month_patterns(s.monthly, s.daily, s.shares)
+    return s.stored("patterns", lambda: patterns.user_month_patterns(s.monthly, s.daily, s.shares))
 
 
 # --- signals --------------------------------------------------------------------
@@ -248,13 +251,13 @@ def rule_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_zscores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and month, z-scores against the user's history."""
-    out = signals.monthly_zscores(Stages(spark, base_dir, share_ledger=False).monthly_totals)
+    out = signals.monthly_zscores(Stages(spark, base_dir).monthly_totals)
     return out.select(*UM, *[c for c in signals.STAT_COLUMNS if c != "stat_spike_intensity"])
 
 
 def month_over_month_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and month, spend and income against the previous recorded month."""
-    out = signals.month_over_month_change(Stages(spark, base_dir, share_ledger=False).monthly_totals)
+    out = signals.month_over_month_change(Stages(spark, base_dir).monthly_totals)
     return out.select(*UM, *[c for c in out.columns if c.startswith("comp_")])
 
 
@@ -287,7 +290,7 @@ def weekend_shift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trend_strength(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and month, three-month mean spend and distance from it."""
-    out = signals.trend_strength(Stages(spark, base_dir, share_ledger=False).monthly_totals)
+    out = signals.trend_strength(Stages(spark, base_dir).monthly_totals)
     return out.select(*UM, "comp_trend_3mo", "comp_trend_strength")
 
 
@@ -318,7 +321,7 @@ def isolation_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _anomaly_table(s: Stages) -> DataFrame:
-    return anomalies.transaction_anomalies(s.ledger_nb, anomalies.amount_spikes(s.ledger_nb), _isolation(s))
+    return s.stored("anomalies", lambda: anomalies.transaction_anomalies(s.ledger_nb, anomalies.amount_spikes(s.ledger_nb), _isolation(s)))
 
 
 def transaction_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -361,7 +364,7 @@ def lag_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def next_month_targets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and month, next recorded month's spend, savings rate and overspend flag."""
-    out = forecasts.next_month_targets(Stages(spark, base_dir, share_ledger=False).monthly_totals)
+    out = forecasts.next_month_targets(Stages(spark, base_dir).monthly_totals)
     return out.select(*UM, "target_next_spending", "target_next_savings_rate", "overspend_risk")
 
 

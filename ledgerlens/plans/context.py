@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import schemas
 from ledgerlens.operators import cleaning, features, personas, signals
-from ledgerlens.session import materialize
+from ledgerlens.plans import store
 from ledgerlens.sources import tables
 
 
@@ -17,14 +18,13 @@ class Stages:
 
     ``base_dir`` holds ``ledger_raw``, ``accounts``, ``month_factors``,
     ``spend_targets`` and ``signal_exports`` as ``<name>.parquet``.
-    The cleaned ledger and the signal table are stored on first use; the other
-    properties are lazy plans.
+    The ledger, feature and signal tables are stored on first use and read by
+    every later job over the same export; the other properties are lazy plans.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, share_ledger: bool = True):
+    def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
-        self.share_ledger = share_ledger
 
     def path(self, name: str) -> str:
         return tables.table_path(self.base_dir, name)
@@ -49,27 +49,23 @@ class Stages:
     def signal_exports(self) -> DataFrame:
         return tables.read_signal_exports(self.spark, self.path("signal_exports"))
 
+    def stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The table ``name`` made from the ledger export: built and written by the first job that needs it."""
+        return store.stage(self.spark, name, [self.path("ledger_raw")], build)
+
     @cached_property
     def ledger(self) -> DataFrame:
         """The cleaned ledger with running balance."""
-        return cleaning.running_balance(self.ledger_nb).select(*schemas.LEDGER_COLUMNS)
+        return self.stored("ledger", lambda: cleaning.running_balance(self.ledger_nb).select(*schemas.LEDGER_COLUMNS))
 
     @cached_property
     def ledger_nb(self) -> DataFrame:
-        """The cleaned ledger without running balance (all feature stages).
-
-        With ``share_ledger`` (the default) it is written once to the
-        session's checkpoint folder: most jobs read the ledger from several
-        branches (per-month, per-merchant and per-day aggregates), and each
-        branch would otherwise repeat the parsing and the deduplication
-        shuffle.  Jobs with a single branch use the plan directly.
-        """
-        ledger = cleaning.clean_ledger(self.raw, balance=False)
-        return materialize(ledger, "ledger") if self.share_ledger else ledger
+        """The cleaned ledger without running balance, which all feature stages read."""
+        return self.stored("ledger-rows", lambda: cleaning.clean_ledger(self.raw, balance=False))
 
     @cached_property
     def daily(self) -> DataFrame:
-        return features.daily_features(self.ledger_nb)
+        return self.stored("daily", lambda: features.daily_features(self.ledger_nb))
 
     @cached_property
     def monthly_totals(self) -> DataFrame:
@@ -77,16 +73,16 @@ class Stages:
 
     @cached_property
     def monthly(self) -> DataFrame:
-        return features.monthly_features(self.ledger_nb)
+        return self.stored("monthly", lambda: features.monthly_features(self.ledger_nb))
 
     @cached_property
     def shares(self) -> DataFrame:
-        return features.category_share(self.ledger_nb)
+        return self.stored("shares", lambda: features.category_share(self.ledger_nb))
 
     @cached_property
     def signals(self) -> DataFrame:
-        """The signal table, stored once: every section of a report and every model reads it."""
-        return materialize(signals.user_month_signals(self.monthly, self.daily, self.shares), "signals")
+        """The signal table: every section of a report and every model reads it."""
+        return self.stored("signals", lambda: signals.user_month_signals(self.monthly, self.daily, self.shares))
 
     @cached_property
     def vectors(self) -> DataFrame:

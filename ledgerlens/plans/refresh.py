@@ -118,6 +118,5 @@ def end_to_end_refresh(spark: SparkSession, base_dir: str, work_dir: str | None
     same export resumes where the previous one stopped.
     """
     if work_dir is None:
-        tag = store.fingerprint(spark, [f"{base_dir.rstrip('/')}/{t}.parquet" for t in ("ledger_raw", "accounts")], "refresh")
-        work_dir = f"{store.stage_root(spark)}/refresh-{tag}"
+        work_dir = store.work_folder(spark, [f"{base_dir.rstrip('/')}/{t}.parquet" for t in ("ledger_raw", "accounts")], "refresh")
     return Refresh(spark, base_dir, work_dir).run()

@@ -1,22 +1,27 @@
-"""Stage tables kept in the session's checkpoint folder, keyed by their inputs.
+"""Stage tables kept in the shared folder, keyed by their inputs.
 
-Model outputs (isolation-forest flags, personas, forecasts) are expensive to
-rebuild and feed several reports.  A stage is written once as Parquet under
+The cleaned ledger, the feature tables and the models' outputs feed many jobs.
+A stage is written once as Parquet under
 ``<spark.checkpoint.dir>/ledgerlens-stages/<name>-<fingerprint>`` and read back
-by later jobs; the fingerprint covers the input files' paths, sizes and
-modification times and the stage parameters, so new data or new parameters
-build a new stage.  A stage is complete once its ``_SUCCESS`` marker exists,
-which also lets an interrupted run resume after its last finished stage.
+by later jobs, also of later applications; the fingerprint covers the input
+files' paths, sizes and modification times and the stage parameters, so new
+data or new parameters build a new stage.  Each writer has a folder of its own
+there, and readers take one with a ``_SUCCESS`` marker: a stopped or a second
+writer does no harm.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.session import checkpoint_dir
+from ledgerlens.session import shared_dir
+
+# Part of every fingerprint.  Raise it when a change of rules alters what stages hold.
+RULES = 2
 
 
 def _path(spark: SparkSession, path: str) -> tuple:
@@ -27,7 +32,7 @@ def _path(spark: SparkSession, path: str) -> tuple:
 
 def fingerprint(spark: SparkSession, paths: Iterable[str], params: object = None) -> str:
     """Short hash of the input files (path, size, modification time) and parameters, in any store Spark reads."""
-    h = hashlib.sha256(repr(params).encode())
+    h = hashlib.sha256(repr((RULES, params)).encode())
     for name in sorted(paths):
         h.update(name.encode())
         fs, path = _path(spark, name)
@@ -41,7 +46,12 @@ def fingerprint(spark: SparkSession, paths: Iterable[str], params: object = None
 
 
 def stage_root(spark: SparkSession) -> str:
-    return checkpoint_dir(spark).rstrip("/") + "/ledgerlens-stages"
+    return shared_dir(spark) + "/ledgerlens-stages"
+
+
+def work_folder(spark: SparkSession, inputs: Iterable[str], name: str) -> str:
+    """Where a job over these inputs keeps its progress, so that a restart, also by another application, resumes."""
+    return f"{stage_root(spark)}/{name}-{fingerprint(spark, inputs, name)}"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -49,6 +59,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def _finished(spark: SparkSession, folder: str) -> str | None:
+    """The first completely written table in ``folder``."""
+    fs, p = _path(spark, folder)
+    written = sorted(str(s.getPath()) for s in fs.listStatus(p)) if fs.exists(p) else []
+    return next((w for w in written if _exists(spark, w + "/_SUCCESS")), None)
+
+
 def stage(
     spark: SparkSession,
     name: str,
@@ -57,7 +74,9 @@ def stage(
     params: object = None,
 ) -> DataFrame:
     """Read stage ``name`` for these inputs, building and writing it first if needed."""
-    path = f"{stage_root(spark)}/{name}-{fingerprint(spark, inputs, params)}"
-    if not _exists(spark, path + "/_SUCCESS"):
-        build().write.mode("overwrite").parquet(path)
+    folder = f"{stage_root(spark)}/{name}-{fingerprint(spark, inputs, params)}"
+    path = _finished(spark, folder)
+    if path is None:
+        path = f"{folder}/{uuid.uuid4().hex[:12]}"
+        build().write.parquet(path)
     return spark.read.parquet(path)

@@ -18,6 +18,8 @@ SESSION_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a very large account's rows even where a later step then has to shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.ui.enabled": "false",
@@ -55,6 +57,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The folder for tables that later applications read again.
+
+    ``spark.checkpoint.dir`` itself where it is set: the checkpoint folder inside it is new in every application.
+    """
+    return (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)).rstrip("/")
+
+
 def materialize(df, name: str = "stage"):
     """Write ``df`` as Parquet under the checkpoint folder and return it read back.
 

@@ -33,8 +33,9 @@ from ledgerlens.operators.cleaning import (
     parse_records,
 )
 from ledgerlens.operators.features import savings_level, savings_rate
+from ledgerlens.plans import store
 from ledgerlens.plans.tables import KeyedTable
-from ledgerlens.sources.tables import conform, normalize_columns
+from ledgerlens.sources.tables import conform, normalize_columns, table_path
 
 STREAM_LEDGER_COLUMNS = [c for c in schemas.LEDGER_COLUMNS if c != "running_balance"]
 
@@ -186,17 +187,13 @@ def monthly_totals_stream(stream: DataFrame, out_root: str, checkpoint: str) ->
     return table
 
 
-def _work_dir(spark: SparkSession, name: str) -> str:
-    import uuid
-
-    from ledgerlens.session import checkpoint_dir
-
-    return f"{checkpoint_dir(spark).rstrip('/')}/ledgerlens-streams/{name}-{uuid.uuid4().hex[:12]}"
+def _work_dir(spark: SparkSession, base_dir: str, name: str) -> str:
+    return store.work_folder(spark, [table_path(base_dir, "ledger_raw")], f"stream-{name}")
 
 
 def streaming_ledger_ingest(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream ``ledger_raw`` into the cleaned ledger (invalid records go to a quarantine table)."""
-    root = work_dir or _work_dir(spark, "ledger")
+    root = work_dir or _work_dir(spark, base_dir, "ledger")
     stream = read_raw_stream(spark, base_dir, "ledger_raw.parquet")
     ledger, _ = ingest_ledger(stream, f"{root}/tables", f"{root}/checkpoint")
     return ledger.read().drop("_group")
@@ -204,13 +201,13 @@ def streaming_ledger_ingest(spark: SparkSession, base_dir: str, work_dir: str |
 
 def streaming_daily_totals(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream ``ledger_raw`` into per-user daily counts, spend and income."""
-    root = work_dir or _work_dir(spark, "daily")
+    root = work_dir or _work_dir(spark, base_dir, "daily")
     stream = read_raw_stream(spark, base_dir, "ledger_raw.parquet")
     return daily_totals_stream(stream, f"{root}/tables", f"{root}/checkpoint").read()
 
 
 def streaming_monthly_totals(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream ``ledger_raw`` into per-user monthly spend, income, savings rate and level."""
-    root = work_dir or _work_dir(spark, "monthly")
+    root = work_dir or _work_dir(spark, base_dir, "monthly")
     stream = read_raw_stream(spark, base_dir, "ledger_raw.parquet")
     return monthly_totals_stream(stream, f"{root}/tables", f"{root}/checkpoint").read()
