@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import read_table
+from ledgerlens.llm.common import numbered_rows, read_table
 from ledgerlens.llm.jobs import ACCEPTED, held_out, tokenizer_file
 from ledgerlens.llm.packing import pack, token_pieces
 from ledgerlens.llm.quality import fit_quality, score_quality
@@ -27,11 +27,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the least doc_id."""
+    """Of each group of near-duplicates the document with the least doc_id.
+
+    Only texts make a group, so different texts all stay where they share a doc_id or have none.  Within a group a
+    null doc_id comes last, and of equal ones a single row stays.
+    """
     ship_package(spark)
-    groups = near_duplicates(materialize(fingerprints(docs), "prints"))
-    kept = materialize(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept")
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    rows = numbered_rows(docs)
+    groups = near_duplicates(materialize(fingerprints(rows, "__row", also=("doc_id",)), "prints"), "__row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")).alias("first")
+    kept = materialize(groups.groupBy("component_id").agg(first).select("first.__row"), "kept")
+    return rows.join(kept, "__row", "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerlens.session import materialize
 
 # Texts are worked on in blocks of about this many bytes, which bounds a task's memory.
 BLOCK_BYTES = 8 << 20
@@ -16,6 +19,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def numbered_rows(df: DataFrame) -> DataFrame:
+    """Store the table with ``__row``, a number that no other row has.
+
+    It is stored because Spark may number the rows otherwise each time it computes them.
+    """
+    return materialize(df.withColumn("__row", F.monotonically_increasing_id()), "rows")
+
+
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts end to end, and each text's start (one more entry for the end); nulls are empty."""
     texts = texts.cast(pa.large_string())

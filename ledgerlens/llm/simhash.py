@@ -45,16 +45,17 @@ def fingerprint(text: bytes, words: int) -> int:
     return int(np.packbits(2 * bits > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = 3) -> DataFrame:
-    """key and fingerprint (its 64 bits as a long) of every row; a null text counts as empty."""
-    schema = T.StructType([df.schema[key], T.StructField("fingerprint", T.LongType(), False)])
+def fingerprints(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = 3, also: tuple[str, ...] = ()) -> DataFrame:
+    """key, the columns ``also`` and fingerprint (its 64 bits as a long) of every row; a null text counts as empty."""
+    names = [key, *also]
+    schema = T.StructType([*(df.schema[c] for c in names), T.StructField("fingerprint", T.LongType(), False)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, text):
             found = [fingerprint((t or "").encode(), words) for t in block.column(text).to_pylist()]
-            yield pa.RecordBatch.from_arrays([block.column(key), pa.array(found, pa.int64())], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*(block.column(c) for c in names), pa.array(found, pa.int64())], names=schema.names)
 
-    return df.select(key, text).mapInArrow(run, schema)
+    return df.select(*names, text).mapInArrow(run, schema)
 
 
 def _near(prints: DataFrame) -> DataFrame:
