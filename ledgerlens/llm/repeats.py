@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.common import text_blocks, text_buffer
+from ledgerlens.llm.common import numbered_rows, text_blocks, text_buffer
 from ledgerlens.session import materialize
 
 LENGTH = 400
@@ -90,10 +90,11 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return row, first, np.nonzero(edges == -1)[1]
 
 
-def repeated_spans(texts: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, reach: int = REACH, crowded: int = CROWDED) -> DataFrame:
+def repeated_spans(texts: DataFrame, key: str, text: str = "text", length: int = LENGTH, reach: int = REACH, crowded: int = CROWDED) -> DataFrame:
     """key and spans (start, end in bytes) that strings of ``length`` bytes cover which also start elsewhere.
 
-    Spans can overlap.  Texts without such strings have no row.  Rows that share a key are copies of each other.
+    Spans can overlap.  Texts without such strings have no row.  ``key`` is unique, never null, and the same
+    each time ``texts`` is read.
     """
     from xxhash import xxh3_64_intdigest
 
@@ -210,14 +211,16 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], column: str, rows: int = 5_
         yield pa.Table.from_batches(held)
 
 
-def remove_repeats(texts: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, reach: int = REACH, crowded: int = CROWDED) -> DataFrame:
+def remove_repeats(texts: DataFrame, text: str = "text", length: int = LENGTH, reach: int = REACH, crowded: int = CROWDED) -> DataFrame:
     """Remove every byte that a string of ``length`` bytes covers which also starts anywhere else.
 
     Strings are judged on the input, in one text or several, and never run across texts.  Replaces ``text`` by
     ``kept``, the remaining bytes end to end, and adds n_bytes (before), n_removed and n_spans (maximal removed
-    runs).  Null texts are empty; texts shorter than ``length`` stay whole.
+    runs).  Null texts are empty; texts shorter than ``length`` stay whole.  Every row is a text of its own, whatever
+    its other columns hold.
     """
-    spans = repeated_spans(texts, key, text, length, reach, crowded).groupBy(key).agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
+    rows = numbered_rows(texts)
+    spans = repeated_spans(rows, "__row", text, length, reach, crowded).groupBy("__row").agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
     names = [c for c in texts.columns if c != text]
     schema = T.StructType([*(texts.schema[c] for c in names), T.StructField("kept", T.BinaryType()), *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans"))])
 
@@ -236,14 +239,14 @@ def remove_repeats(texts: DataFrame, key: str = "doc_id", text: str = "text", le
                 counts.append((len(raw), len(raw) - len(kept[-1]), runs))
             yield pa.RecordBatch.from_arrays([*(block.column(c) for c in names), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in zip(*counts))], names=schema.names)
 
-    return texts.join(spans, key, "left").mapInArrow(remove, schema)
+    return rows.join(spans, "__row", "left").mapInArrow(remove, schema)
 
 
-def texts_without_repeats(texts: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def texts_without_repeats(texts: DataFrame, text: str = "text") -> DataFrame:
     """The same table with the repeats cut out of its texts; a character that a cut leaves incomplete goes too."""
 
     @F.pandas_udf("string")
     def readable(kept: pd.Series) -> pd.Series:
         return kept.map(lambda b: b.decode("utf-8", "ignore"))
 
-    return remove_repeats(texts, key, text).withColumn(text, readable("kept")).select(texts.columns)
+    return remove_repeats(texts, text).withColumn(text, readable("kept")).select(texts.columns)

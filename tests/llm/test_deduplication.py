@@ -71,6 +71,18 @@ def test_repeats_equal_a_count_of_all_substrings(spark, crowded):
     assert sum(w[0] > 0 for w in want) > 20
 
 
+@pytest.mark.parametrize("crowded", [5_000, 1])
+def test_repeats_are_found_whatever_the_ids(spark, crowded):
+    r = random.Random(8)
+    passages = [prose(r, 30), prose(r, 20)]
+    texts = [f"{prose(r, r.randint(0, 25))} {r.choice(passages)[r.randint(0, 9):]} {prose(r, r.randint(0, 20))}" for _ in range(30)]
+    texts += [prose(r, 40) for _ in range(10)] + [texts[0]] * 2
+    # A third of the ids is null and the others stand for several texts each, made up for the test.
+    rows = spark.createDataFrame([(i % 3 and i % 5 or None, i, t) for i, t in enumerate(texts)], "doc_id long, n int, text string").repartition(5)
+    found = {x.n: x for x in remove_repeats(rows, length=50, reach=20, crowded=crowded).collect()}
+    assert [(found[i].n_removed, found[i].n_spans, hashlib.sha256(found[i].kept).hexdigest()) for i in range(len(texts))] == without_repeats(texts, 50)
+
+
 def test_repeats_of_an_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
