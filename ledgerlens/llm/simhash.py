@@ -59,20 +59,20 @@ def fingerprints(df: DataFrame, key: str = "doc_id", text: str = "text", words:
 
 
 def _near(prints: DataFrame) -> DataFrame:
-    """Links between the first keys of fingerprints that differ in one or two bits.
+    """Links between fingerprints that differ in one or two bits.
 
     Two such fingerprints have one between them that is at most a bit away from either.  Only fingerprints
     that share a bucket with another look for those, along the bits that their buckets' masks leave free.
     At most 65 fingerprints meet at one point, and all of them are linked, so a chain of links does for them.
     """
     tables = F.array(*(F.struct(F.lit(m).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bucket")) for m in ((m ^ 1 << 63) - (1 << 63) for m in covering_masks())))
-    buckets = prints.select("first", "fingerprint", F.inline(tables))
+    buckets = prints.select("fingerprint", F.inline(tables))
     shared = materialize(buckets.groupBy("mask", "bucket").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "buckets")
-    free = buckets.join(shared, ["mask", "bucket"]).groupBy("fingerprint", "first").agg(F.expr("bit_or(~mask)").alias("free"))
+    free = buckets.join(shared, ["mask", "bucket"]).groupBy("fingerprint").agg(F.expr("bit_or(~mask)").alias("free"))
     between = F.expr(
         "concat(array(fingerprint), transform(filter(sequence(0, 63), i -> getbit(free, i) = 1), i -> fingerprint ^ shiftleft(1L, i)))"
     )
-    met = free.select("first", F.explode(between).alias("between")).groupBy("between").agg(F.collect_list("first").alias("met")).where("size(met) > 1")
+    met = free.select("fingerprint", F.explode(between).alias("between")).groupBy("between").agg(F.collect_list("fingerprint").alias("met")).where("size(met) > 1")
     return met.select(F.array_min("met").alias("a"), F.explode("met").alias("b")).where("a != b")
 
 
@@ -80,9 +80,14 @@ def near_duplicates(prints: DataFrame, key: str = "doc_id") -> DataFrame:
     """Add component_id, the least key that links between near fingerprints reach from the row, to every row.
 
     ``prints`` holds the key and its ``fingerprint``; two are linked if they differ in at most two bits.
-    Equal fingerprints are one node, however many rows have them.  Null keys are never a component's id.
+    Equal fingerprints are one node, however many rows have them.  A component's id is null only
+    where all its keys are.
     """
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(key).alias("first")), "fingerprints")
-    groups = connected_components(_near(distinct), "a", "b")
-    groups = materialize(distinct.join(groups, distinct["first"] == groups["node"], "left").select("fingerprint", F.coalesce("component", "first").alias("component_id")), "groups")
+    linked = connected_components(_near(distinct), "a", "b")
+    parts = distinct.join(linked, distinct["fingerprint"] == linked["node"], "left").select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("part"))
+    parts = materialize(parts, "parts")
+    # Stored before it is joined, so that the join can split a component with very many fingerprints.
+    least = materialize(parts.groupBy("part").agg(F.min("first").alias("component_id")), "least")
+    groups = materialize(parts.join(least, "part").select("fingerprint", "component_id"), "groups")
     return prints.join(groups, "fingerprint").select(*prints.columns, "component_id")

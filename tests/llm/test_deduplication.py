@@ -49,6 +49,12 @@ def test_simhash_groups_equal_a_comparison_of_all_pairs(spark):
     assert {x.doc_id: x.component_id for x in near_duplicates(prints).collect()} == dict(enumerate(groups(len(want), pairs)))
 
 
+def test_simhash_groups_hold_through_rows_without_a_key(spark):
+    rows = [(7, 0), (None, 3), (4, 15), (None, 1 << 40), (None, 3 << 40), (9, -1), (None, 0xFFFF << 20)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, fingerprint long")).collect()
+    assert {x.fingerprint: x.component_id for x in found} == {0: 4, 3: 4, 15: 4, 1 << 40: 4, 3 << 40: 4, -1: 9, 0xFFFF << 20: None}
+
+
 def test_simhash_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, fingerprint string")
     assert near_duplicates(fingerprints(empty)).count() == 0
