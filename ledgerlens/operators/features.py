@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULTS, Thresholds
-from ledgerlens.functions import div_or
+from ledgerlens.functions import div_or, utc_day
 from ledgerlens.operators.cleaning import LEDGER_CTES
 
 MONEY = "decimal(28,2)"
@@ -110,7 +110,7 @@ def monthly_totals_history(arrivals: DataFrame) -> DataFrame:
     first restate totals that may have been reported before.
     """
     amounts = known_users(arrivals).where(F.col("amount") != 0)
-    changes = amounts.groupBy(*UM, F.date_format("arrived_at", "yyyy-MM").alias("as_of_month")).agg(
+    changes = amounts.groupBy(*UM, F.date_format(utc_day(F.col("arrived_at")), "yyyy-MM").alias("as_of_month")).agg(
         F.coalesce(F.sum(_spend()), _zero()).cast("decimal(28,2)").alias("spending_change"),
         F.coalesce(F.sum(_income()), _zero()).cast("decimal(28,2)").alias("income_change"),
     )

@@ -59,6 +59,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _path(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def _finished(spark: SparkSession, folder: str) -> str | None:
     """The first completely written table in ``folder``."""
     fs, p = _path(spark, folder)

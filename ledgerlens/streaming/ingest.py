@@ -48,6 +48,12 @@ def read_raw_stream(spark: SparkSession, folder: str, file_glob: str = "*.parque
     return conform(normalize_columns(reader.parquet(folder)), schemas.RAW_LEDGER)
 
 
+def stream_table(spark: SparkSession, path: str) -> DataFrame:
+    """The raw export stored at ``path`` as a stream, whether it is one Parquet file or a folder of part files."""
+    folder, _, name = path.rpartition("/")
+    return read_raw_stream(spark, path) if store.is_folder(spark, path) else read_raw_stream(spark, folder, name)
+
+
 def _run(query_builder, checkpoint: str, available_now: bool = True):
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -194,7 +200,7 @@ def _work_dir(spark: SparkSession, base_dir: str, name: str) -> str:
 def streaming_ledger_ingest(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream ``ledger_raw`` into the cleaned ledger (invalid records go to a quarantine table)."""
     root = work_dir or _work_dir(spark, base_dir, "ledger")
-    stream = read_raw_stream(spark, base_dir, "ledger_raw.parquet")
+    stream = stream_table(spark, table_path(base_dir, "ledger_raw"))
     ledger, _ = ingest_ledger(stream, f"{root}/tables", f"{root}/checkpoint")
     return ledger.read().drop("_group")
 
@@ -202,12 +208,12 @@ def streaming_ledger_ingest(spark: SparkSession, base_dir: str, work_dir: str |
 def streaming_daily_totals(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream ``ledger_raw`` into per-user daily counts, spend and income."""
     root = work_dir or _work_dir(spark, base_dir, "daily")
-    stream = read_raw_stream(spark, base_dir, "ledger_raw.parquet")
+    stream = stream_table(spark, table_path(base_dir, "ledger_raw"))
     return daily_totals_stream(stream, f"{root}/tables", f"{root}/checkpoint").read()
 
 
 def streaming_monthly_totals(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream ``ledger_raw`` into per-user monthly spend, income, savings rate and level."""
     root = work_dir or _work_dir(spark, base_dir, "monthly")
-    stream = read_raw_stream(spark, base_dir, "ledger_raw.parquet")
+    stream = stream_table(spark, table_path(base_dir, "ledger_raw"))
     return monthly_totals_stream(stream, f"{root}/tables", f"{root}/checkpoint").read()

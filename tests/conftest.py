@@ -28,14 +28,3 @@ def sf001(data_dir):
 @pytest.fixture(scope="session")
 def sf0001(data_dir):
     return os.path.join(data_dir, "sf0.001")
-
-
-def raw_rows(spark, rows, extra_cols=None):
-    """A raw ledger DataFrame from dicts; missing columns are NULL."""
-    from ledgerlens import schemas
-    from ledgerlens.sources import conform
-
-    cols = [f.name for f in schemas.RAW_LEDGER.fields]
-    data = [tuple(r.get(c) for c in cols) for r in rows]
-    df = spark.createDataFrame(data, schemas.RAW_LEDGER)
-    return conform(df, schemas.RAW_LEDGER)

@@ -69,3 +69,12 @@ CASES = [
 def test_query_matches_sql(spark, data_dir, folder, name, job, sql, key):
     base = os.path.join(data_dir, folder)
     assert_same(job(spark, base), duck(base, sql), key)
+
+
+def test_months_of_arrival_are_utc_months(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert_same(batch.monthly_totals_history(spark, base), duck(base, features.MONTHLY_TOTALS_HISTORY_SQL), [*UM, "as_of_month"])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

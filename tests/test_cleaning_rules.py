@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import raw_rows
+from ledgers import raw_rows
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning

@@ -90,3 +90,14 @@ def test_refresh_resumes_after_a_stop(spark, sf0001):
     signals = Refresh(spark, sf0001, work).run(stop_after="signals")
     assert sorted(os.listdir(os.path.join(work, "ledger"))) == ledger_files
     assert_same(signals, batch.user_month_signals(spark, sf0001).toPandas(), ["user_id", "year_month"])
+
+
+def test_streams_read_a_table_of_part_files(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="run-")
+    raw = spark.read.parquet(os.path.join(sf0001, "ledger_raw.parquet"))
+    raw.repartition(3).write.parquet(os.path.join(base, "ledger_raw.parquet"))
+    ledger = batch.ledger_cleaning(spark, sf0001).drop("running_balance")
+    assert_same(ingest.streaming_ledger_ingest(spark, base), ledger.toPandas(), ["txn_id"])
+    daily = batch.daily_features(spark, sf0001).select("user_id", "date", "daily_transaction_count", "daily_total_spending", "daily_total_income")
+    assert_same(ingest.streaming_daily_totals(spark, base), daily.toPandas(), ["user_id", "date"])
+    assert_same(ingest.streaming_monthly_totals(spark, base), batch.monthly_totals(spark, sf0001).toPandas(), ["user_id", "year_month"])

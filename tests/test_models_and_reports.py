@@ -4,7 +4,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from conftest import raw_rows
+from ledgers import raw_rows
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import anomalies, cleaning, features, forecasts, isolation_forest, personas, reports
