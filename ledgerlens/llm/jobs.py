@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import read_table
 from ledgerlens.llm.packing import pack, token_pieces
+from ledgerlens.llm.passages import remove_known_passages
 from ledgerlens.llm.quality import fit_quality, score_quality
 from ledgerlens.llm.repeats import remove_repeats
 from ledgerlens.llm.sharding import shuffle_into_shards
 from ledgerlens.llm.simhash import fingerprints, near_duplicates
 from ledgerlens.llm.tokens import decode_documents, encode_documents
 from ledgerlens.llm.topk import top_k
+from ledgerlens.llm.vector_codes import compress_vectors
 from ledgerlens.llm.vector_dedup import near_vectors
 from ledgerlens.session import materialize, ship_package
 
@@ -94,3 +96,20 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     model = fit_quality(documents, read_table(spark, base_dir, "labels"), "quality", may_learn=~held_out())
     scored = score_quality(documents, model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
+
+
+def documents_without_known_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document an earlier one holds in the same passage of 13 words, and a digest of the rest."""
+    found = remove_known_passages(_documents(spark, base_dir))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def compressed_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding's code of eight parts, its error, and the error of all embeddings with its label."""
+    ship_package(spark)
+    coded, codebooks = compress_vectors(read_table(spark, base_dir, "embeddings").select("vec_id", "label", "embedding"))
+    coded = materialize(coded, "codes")
+    by_label = materialize(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("code", lambda x: F.lpad(F.lower(F.hex(x)), 2, "0")), "")
+    return coded.join(by_label, coded["label"].eqNullSafe(by_label["of"])).select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
