@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -72,14 +73,33 @@ def materialize(df, name: str = "stage"):
     eager RDD checkpoint runs it twice unless cached) and stores columnar,
     compressed files that later scans can prune.
     """
-    import uuid
-
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/ledgerlens-tmp/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+class Scratch:
+    """Tables stored for one job in a folder of its own, which ``clear`` removes.
+
+    Clear it once no DataFrame that is still to be computed reads these tables.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = f"{checkpoint_dir(spark).rstrip('/')}/ledgerlens-tmp/job-{uuid.uuid4().hex[:12]}"
+
+    def store(self, df, name: str):
+        """Like :func:`materialize`."""
+        path = f"{self.folder}/{name}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def clear(self) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 _SHIPPED: set[str] = set()
 
 
