@@ -39,8 +39,13 @@ class PrefixHashes:
 
     def __init__(self, data: np.ndarray, which: int = 0):
         self.inverse = pow(_BASES[which], -1, 1 << 64)
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTES[which][data] * self._powers(_BASES[which], np.arange(len(data))), out=self.sums[1:])
+        self.sums = np.full(len(data) + 1, _BASES[which], np.uint64)
+        terms = self.sums[1:]  # powers from the zeroth on, then terms, then sums, all in place
+        terms[:1] = 1
+        np.multiply.accumulate(terms, out=terms)
+        terms *= _BYTES[which][data]
+        np.cumsum(terms, out=terms)
+        self.sums[0] = 0
 
     @staticmethod
     def _powers(base: int, exponents: np.ndarray) -> np.ndarray:
