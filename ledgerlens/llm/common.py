@@ -9,12 +9,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.session import materialize
+from ledgerlens.session import materialize, ship_package
 
 # Texts are worked on in blocks of about this many bytes, which bounds a task's memory.
 BLOCK_BYTES = 8 << 20
 
 
+# Texts are long, so an Arrow batch takes fewer rows than Spark's default, which suits short ones.
+BATCH_ROWS = "1000"
+
+
+def prepare(spark: SparkSession) -> None:
+    """Make the session ready for tasks in Python that take whole texts."""
+    ship_package(spark)
+    if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) == 10_000:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import read_table
+from ledgerlens.llm.common import prepare, read_table
 from ledgerlens.llm.packing import pack, token_pieces
 from ledgerlens.llm.passages import remove_known_passages
 from ledgerlens.llm.quality import fit_quality, score_quality
@@ -37,7 +37,7 @@ def tokenizer_file(name: str) -> str:
 
 
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    ship_package(spark)
+    prepare(spark)
     return read_table(spark, base_dir, "documents")
 
 

@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -216,42 +215,53 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], column: str, rows: int = 5_
         yield pa.Table.from_batches(held)
 
 
+def _cut(raw: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
+    """The bytes outside all spans, which may overlap or pass the end, and the number of maximal runs removed."""
+    parts, at, runs = [], 0, 0
+    for start, end in sorted((s["start"], min(s["end"], len(raw))) for s in spans or ()):
+        if start > at or not runs:
+            parts.append(raw[at:start])
+            runs += 1
+        at = max(at, end)
+    return b"".join([*parts, raw[at:]]), runs
+
+
+def _with_spans(texts: DataFrame, text: str, length: int, reach: int, crowded: int) -> DataFrame:
+    """Every row with the spans to remove from its text."""
+    rows = numbered_rows(texts)
+    spans = repeated_spans(rows, "__row", text, length, reach, crowded).groupBy("__row").agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
+    return rows.join(spans, "__row", "left")
+
+
 def remove_repeats(texts: DataFrame, text: str = "text", length: int = LENGTH, reach: int = REACH, crowded: int = CROWDED) -> DataFrame:
     """Remove every byte that a string of ``length`` bytes covers which also starts anywhere else.
 
     Strings are judged on the input, in one text or several, and never run across texts.  Replaces ``text`` by
     ``kept``, the remaining bytes end to end, and adds n_bytes (before), n_removed and n_spans (maximal removed
-    runs).  Null texts are empty; texts shorter than ``length`` stay whole.  Every row is a text of its own, whatever
-    its other columns hold.
+    runs); other columns of these names are replaced.  Null texts are empty; texts shorter than ``length`` stay whole.
+    Every row is a text of its own, whatever its other columns hold.
     """
-    rows = numbered_rows(texts)
-    spans = repeated_spans(rows, "__row", text, length, reach, crowded).groupBy("__row").agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
-    names = [c for c in texts.columns if c != text]
-    schema = T.StructType([*(texts.schema[c] for c in names), T.StructField("kept", T.BinaryType()), *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans"))])
+    added = T.StructType([T.StructField("kept", T.BinaryType()), *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans"))])
+    names = [c for c in texts.columns if c not in (text, *added.names)]
+    schema = T.StructType([*(texts.schema[c] for c in names), *added])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, text, _BLOCK):
-            kept, counts = [], []
-            for t, found in zip(block.column(text).to_pylist(), block.column("__spans").to_pylist()):
-                raw = (t or "").encode()
-                parts, at, runs, begun = [], 0, 0, False
-                for start, end in sorted((s["start"], min(s["end"], len(raw))) for s in found or ()):
-                    if start > at or not begun:
-                        parts.append(raw[at:start])
-                        runs, begun = runs + 1, True
-                    at = max(at, end)
-                kept.append(b"".join([*parts, raw[at:]]))
-                counts.append((len(raw), len(raw) - len(kept[-1]), runs))
-            yield pa.RecordBatch.from_arrays([*(block.column(c) for c in names), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in zip(*counts))], names=schema.names)
-
-    return rows.join(spans, "__row", "left").mapInArrow(remove, schema)
+            raw = [(t or "").encode() for t in block.column(text).to_pylist()]
+            kept, runs = zip(*map(_cut, raw, block.column("__spans").to_pylist()))
+            counts = list(map(len, raw)), [len(a) - len(b) for a, b in zip(raw, kept)], runs
+            yield pa.RecordBatch.from_arrays([*(block.column(c) for c in names), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in counts)], names=schema.names)
+
+    return _with_spans(texts.select(*names, text), text, length, reach, crowded).mapInArrow(remove, schema)
 
 
 def texts_without_repeats(texts: DataFrame, text: str = "text") -> DataFrame:
-    """The same table with the repeats cut out of its texts; a character that a cut leaves incomplete goes too."""
+    """The same table with the repeats cut out of its texts; a character that a cut leaves incomplete goes too.  A null text becomes empty."""
+    names = texts.columns
 
-    @F.pandas_udf("string")
-    def readable(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda b: b.decode("utf-8", "ignore"))
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, text, _BLOCK):
+            kept = [_cut((t or "").encode(), s)[0].decode("utf-8", "ignore") for t, s in zip(block.column(text).to_pylist(), block.column("__spans").to_pylist())]
+            yield pa.RecordBatch.from_arrays([pa.array(kept, pa.string()) if c == text else block.column(c) for c in names], names=names)
 
-    return remove_repeats(texts, text).withColumn(text, readable("kept")).select(texts.columns)
+    return _with_spans(texts, text, LENGTH, REACH, CROWDED).mapInArrow(remove, texts.schema)
