@@ -10,18 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import numbered_rows, read_table
+from ledgerlens.llm.common import numbered_rows, prepare, read_table
 from ledgerlens.llm.jobs import ACCEPTED, held_out, tokenizer_file
 from ledgerlens.llm.packing import pack, token_pieces
 from ledgerlens.llm.quality import fit_quality, score_quality
 from ledgerlens.llm.repeats import texts_without_repeats
 from ledgerlens.llm.simhash import fingerprints, near_duplicates
-from ledgerlens.session import materialize, ship_package
+from ledgerlens.session import materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    ship_package(spark)
+    prepare(spark)
     model = fit_quality(docs, read_table(spark, base_dir, "labels"), "quality", may_learn=~held_out())
     return score_quality(docs, model, score="__score").where(F.col("__score") >= ACCEPTED).select(docs.columns)
 
@@ -32,7 +32,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str)
     Only texts make a group, so different texts all stay where they share a doc_id or have none.  Within a group a
     null doc_id comes last, and of equal ones a single row stays.
     """
-    ship_package(spark)
+    prepare(spark)
     rows = numbered_rows(docs)
     groups = near_duplicates(materialize(fingerprints(rows, "__row", also=("doc_id",)), "prints"), "__row")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")).alias("first")
@@ -42,13 +42,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """All documents, without the passages of 400 bytes or more that occur more than once."""
-    ship_package(spark)
+    prepare(spark)
     return texts_without_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 4096 tokens."""
-    ship_package(spark)
+    prepare(spark)
     return pack(token_pieces(docs, tokenizer_file("word_bpe_49k.json")))
 
 
