@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,10 +32,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def numbered_rows(df: DataFrame) -> DataFrame:
-    """Store the table with ``__row``, a number that no other row has.
+    """The table with ``__row``, a number that no other row has and that stays the same however often it is read.
 
-    It is stored because Spark may number the rows otherwise each time it computes them.
+    Where the table only selects from files, each row is known by its place there.  Any other table is stored once
+    with its numbers, because Spark may number the rows otherwise each time it computes them.
     """
+    steps = df._jdf.queryExecution().analyzed().toString().strip().splitlines()
+    if all(re.match(r"[ +-]*(Project|Filter|SubqueryAlias|Relation .* parquet$)", s) for s in steps):
+        # Half the hash, so that adding to it can't overflow.
+        return df.select("*", (F.shiftright(F.xxhash64("_metadata.file_path"), 1) + F.col("_metadata.row_index")).alias("__row"))
     return materialize(df.withColumn("__row", F.monotonically_increasing_id()), "rows")
 
 

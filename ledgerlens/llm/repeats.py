@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.llm.common import numbered_rows, text_blocks, text_buffer
-from ledgerlens.session import materialize
+from ledgerlens.session import Scratch, materialize
 
 LENGTH = 400
 REACH = 200
@@ -102,6 +102,7 @@ def repeated_spans(texts: DataFrame, key: str, text: str = "text", length: int =
     """
     from xxhash import xxh3_64_intdigest
 
+    scratch = Scratch(texts.sparkSession)
     core = length - reach + 1
     key_field = T.StructField("key", texts.schema[key].dataType)
     found_schema = T.StructType([T.StructField("core", T.LongType()), T.StructField("around", T.LongType()), key_field, T.StructField("at", T.IntegerType())])
@@ -120,13 +121,13 @@ def repeated_spans(texts: DataFrame, key: str, text: str = "text", length: int =
             cores = PrefixHashes(data).of(at, core) if len(at) else np.empty(0, np.uint64)
             yield pa.RecordBatch.from_arrays([pa.array(cores.view(np.int64)), pa.array(np.array(around, np.uint64).view(np.int64)), block.column(key).take(pa.array(row)), pa.array(at - starts[row], pa.int32())], names=found_schema.names)
 
-    found = materialize(texts.select(key, text).mapInArrow(find, found_schema), "anchors")
-    again = materialize(found.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "cores")
-    found = materialize(found.join(again, "core"), "anchors")
+    found = scratch.store(texts.select(key, text).mapInArrow(find, found_schema), "anchors")
+    again = scratch.store(found.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "cores")
+    found = scratch.store(found.join(again, "core"), "anchors")
     classes = found.groupBy("core", "around").agg(F.count("*").alias("n"), F.min(F.struct("key", "at")).alias("one"))
-    classes = materialize(classes, "classes")
-    kinds = materialize(classes.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1"), "kinds")
-    whole = found.join(materialize(classes.where("n > 1").select("core", "around"), "whole"), ["core", "around"])
+    classes = scratch.store(classes, "classes")
+    kinds = scratch.store(classes.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1"), "kinds")
+    whole = found.join(scratch.store(classes.where("n > 1").select("core", "around"), "whole"), ["core", "around"])
     whole = whole.select("key", F.greatest(F.col("at") - reach + 1, F.lit(0)).alias("start"), (F.col("at") + length).alias("end"))
 
     # Surroundings of one anchor for each class, cut from the texts.
@@ -147,7 +148,7 @@ def repeated_spans(texts: DataFrame, key: str, text: str = "text", length: int =
             yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(out.values(), types)], names=cut_schema.names)
 
     once = texts.select(F.col(key).alias("key"), text).join(wanted, "key")
-    cuts = materialize(once.mapInArrow(cut, cut_schema), "surroundings")
+    cuts = scratch.store(once.mapInArrow(cut, cut_schema), "surroundings")
 
     def suffixes(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """By row and place: which suffixes are long enough and have the row's anchor, and two hashes of each."""
@@ -193,9 +194,11 @@ def repeated_spans(texts: DataFrame, key: str, text: str = "text", length: int =
     span_schema = T.StructType([key_field, T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
     near = cuts.where(F.col("kinds") <= crowded).repartition("core").sortWithinPartitions("core").mapInArrow(sort, span_schema)
     spelt = cuts.where(F.col("kinds") > crowded).mapInArrow(spell, T.StructType([T.StructField("one", T.LongType()), T.StructField("two", T.LongType()), T.StructField("n", T.LongType()), key_field, T.StructField("start", T.IntegerType())]))
-    common = materialize(spelt.groupBy("one", "two").agg(F.sum("n").alias("all")).where("all > 1").drop("all"), "common")
+    common = scratch.store(spelt.groupBy("one", "two").agg(F.sum("n").alias("all")).where("all > 1").drop("all"), "common")
     far = spelt.join(common, ["one", "two"]).select("key", "start", (F.col("start") + length).alias("end"))
-    return whole.union(near).union(far).withColumnRenamed("key", key)
+    spans = materialize(whole.union(near).union(far).withColumnRenamed("key", key), "spans")
+    scratch.clear()
+    return spans
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], column: str, rows: int = 5_000) -> Iterator[pa.Table]:

@@ -139,7 +139,7 @@ def compress_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embeddin
     """
     names = [c for c in df.columns if c not in ("code", "error")]
     scaled = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
-    rows = numbered_rows(df.where(is_finite(vector)).select(*names, scaled.alias("__point")))
+    rows = materialize(numbered_rows(df.where(is_finite(vector)).select(*names, scaled.alias("__point"))), "points")
     shape = rows.agg(F.min(F.size("__point")), F.max(F.size("__point")), F.min(F.array_min("__point")), F.max(F.array_max("__point"))).first()
     if shape[0] is None:
         empty = rows.select(*names, F.array().cast("array<int>").alias("code"), F.lit(0).cast("long").alias("error"))

@@ -1,12 +1,15 @@
 """Groups of near-duplicates and repeated passages, against plain versions over all pairs."""
 
 import hashlib
+import os
 import random
 
 import numpy as np
 import pytest
 from plain import groups, simhash, without_repeats
+from pyspark.sql import functions as F
 
+from ledgerlens.llm.common import numbered_rows
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.repeats import remove_repeats
 from ledgerlens.llm.simhash import covering_masks, fingerprints, near_duplicates
@@ -124,3 +127,12 @@ def test_vectors_in_several_leaves_and_blocks(spark, monkeypatch):
 
 def test_vectors_of_an_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_row_numbers_hold_for_files_and_other_tables(spark, data_dir):
+    files = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet")).select("doc_id", "source").where("doc_id > 3")
+    for table, stored in [(files, False), (files.union(files), True), (files.withColumn("x", F.explode(F.array(F.lit(1), F.lit(2)))), True)]:
+        rows = numbered_rows(table)
+        assert rows.columns == [*table.columns, "__row"]
+        assert rows.select("__row").distinct().count() == table.count()
+        assert ("ledgerlens-tmp" in rows.inputFiles()[0]) == stored
