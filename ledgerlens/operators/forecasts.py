@@ -9,7 +9,6 @@ order.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -18,6 +17,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.boosting import fit_together, predict_together
 from ledgerlens.operators.features import UM
 from ledgerlens.operators.patterns import by_month
 from ledgerlens.operators.signals import SIGNAL_CTES
@@ -189,51 +189,27 @@ def training_frame(signals: DataFrame) -> DataFrame:
 
 
 def category_spend_frame(signals: DataFrame, shares: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Training frame plus one spend column per category and its next-row value.
+    """Training frame plus, for every category by number, its spend in the row and in the user's next row.
 
-    The category list is small (one entry per spending category) and becomes
-    the pivot's column list.
+    The category list is small (one entry per spending category).
     """
     categories = sorted(r[0] for r in shares.select("category").distinct().collect())
-    wide = (
-        shares.groupBy(*UM)
-        .pivot("category", categories)
-        .agg(F.first(F.col("total_spend").cast("double")))
-    )
-    frame = training_frame(signals).join(wide, UM, "left")
+    spend = F.col("total_spend").cast("double")
+    names = [f"cat_{i}" for i in range(len(categories))]
+    frame = training_frame(signals)
+    if categories:
+        wide = shares.groupBy(*UM).agg(*(F.sum(F.when(F.col("category") == c, spend)).alias(n) for n, c in zip(names, categories)))
+        frame = frame.join(wide, UM, "left").na.fill(0.0, names)
     w = by_month()
-    cols = {}
-    for i, c in enumerate(categories):
-        cols[f"cat_{i}"] = F.coalesce(F.col(f"`{c}`"), F.lit(0.0))
-    frame = frame.withColumns(cols)
-    frame = frame.withColumns({f"cat_{i}_next": F.coalesce(F.lead(f"cat_{i}").over(w), F.lit(0.0)) for i in range(len(categories))})
-    return frame.drop(*categories), categories
-
-
-def category_spend_models(
-    split: DataFrame, categories: list[str], trees: int = 200, seed: int = 42, parallel: int = 16
-) -> DataFrame:
-    """One regressor per category (200 trees, rate 0.05, depth 5); predictions for the test rows."""
-    feats = [*LAG1_FEATURES, *[f"cat_{i}" for i in range(len(categories))]]
-    train = training_rows(split.where(~F.col("is_test")), feats)
-    test = split.where(F.col("is_test"))
-
-    def one(i: int) -> DataFrame:
-        model = fit_regressor(train, f"cat_{i}_next", feats, trees, 0.05, 5, 1.0, "all", seed)
-        return apply_model(model, test.select(*UM, *feats), feats, "pred_next_spend").select(
-            *UM, F.lit(categories[i]).alias("category"), "pred_next_spend"
-        )
+    return frame.withColumns({f"{n}_next": F.coalesce(F.lead(n).over(w), F.lit(0.0)) for n in names}), categories
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        parts = list(pool.map(one, range(len(categories))))
-    if not parts:
-        return split.sparkSession.createDataFrame(
-            [], "user_id string, year_month string, category string, pred_next_spend double"
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+def category_spend_models(split: DataFrame, categories: list[str], trees: int = 200) -> DataFrame:
+    """One regressor per category (200 trees, rate 0.05, depth 5), all grown together; predictions for the test rows."""
+    numbers = range(len(categories))
+    features = [*LAG1_FEATURES, *(f"cat_{i}" for i in numbers)]
+    model = fit_together(split.where(~F.col("is_test")), features, [f"cat_{i}_next" for i in numbers], trees, 0.05, 5)
+    return predict_together(model, split.where("is_test"), UM, features, categories, "category", "pred_next_spend")
 
 
 def latest_forecast(scored: DataFrame) -> DataFrame:
