@@ -181,7 +181,9 @@ def clean_ledger(raw: DataFrame, balance: bool = True) -> DataFrame:
     With ``balance=False`` the ``running_balance`` column is left out, which
     saves the second pass that every feature stage would otherwise pay for.
     """
-    kept = mark_duplicates(parse_records(complete_records(raw))).where("is_kept")
+    # Duplicates agree in all other columns, so a hash aggregate keeps the lowest txn_id without sorting the ledger.
+    records = parse_records(complete_records(raw)).groupBy(*DUPLICATE_KEY)
+    kept = records.agg(F.min("txn_id").alias("txn_id"), F.min_by("recorded_at", "txn_id").alias("recorded_at"))
     shaped = add_calendar(normalize_sign(fill_defaults(kept)))
     if not balance:
         return shaped.select(*[c for c in LEDGER_COLUMNS if c != "running_balance"])

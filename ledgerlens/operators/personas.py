@@ -132,9 +132,14 @@ def persona_clusters(
         if best_cost is None or cost < best_cost:
             best_model, best_cost = model, cost
     centers = [list(map(float, c)) for c in best_model.clusterCenters()]
-    assigned = data.select("user_id", *cols).withColumn("_c", _nearest(cols, centers))
-    while True:
-        rows = assigned.groupBy("_c").agg(*[F.avg(c).alias(c) for c in cols]).orderBy("_c").collect()
+    assigned = materialize(data.select("user_id", *cols).withColumn("_c", _nearest(cols, centers)), "persona-assign")
+    data.unpersist()
+    # The lower the squared distances, the higher this sum over clusters of size times squared mean.  Each step must
+    # raise it, so that no assignment comes back and the loop ends.
+    fit, before = 0.0, -1.0
+    while fit > before:
+        rows = assigned.groupBy("_c").agg(F.count("*").alias("_size"), *[F.avg(c).alias(c) for c in cols]).orderBy("_c").collect()
+        before, fit = fit, sum(r["_size"] * sum(r[c] ** 2 for c in cols) for r in rows)
         new_centers = [[float(r[c]) for c in cols] for r in rows]
         ids = [r["_c"] for r in rows]
         moved = assigned.withColumn("_n", F.lit(ids).getItem(_nearest(cols, new_centers))) if ids else assigned
