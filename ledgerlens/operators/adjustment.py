@@ -14,12 +14,12 @@ windows over (user, month).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_MONTHLY_INCOME, STUDENT_INCOME_BELOW
 from ledgerlens.functions import PLAIN_DECIMAL, parse_plain_decimal
-from ledgerlens.operators.cleaning import LEDGER_CTES
+from ledgerlens.operators.cleaning import LEDGER_CTES, running_balance
 from ledgerlens.operators.features import UM
 from ledgerlens.session import materialize
 
@@ -269,34 +269,15 @@ def add_income_first_balance(ledger: DataFrame, earners: DataFrame) -> DataFrame
     """``ledger`` (rows of known users) with a running balance that books a freelancer's income first.
 
     Order: month, priority (1 for a freelancer's rows with amount <= 0, else
-    0), date, ``txn_id``.  Computed per (month, priority, date) block plus the
-    user's total of all earlier blocks, so no single task holds a user's
-    month or history.
+    0), date, ``txn_id``.
     """
     cols = [c for c in ledger.columns if c != "running_balance"]
     rows = ledger.where(F.col("user_id").isNotNull()).join(
         earners.select("user_id", F.col("is_freelancer").alias("_freelancer")), "user_id", "left"
     )
     prio = F.when(F.coalesce(F.col("_freelancer"), F.lit(False)) & (F.col("amount") <= 0), 1).otherwise(0)
-    # Blocks of (month, priority, date) are small; each block sums its rows by
-    # txn_id and adds the user's total of all earlier blocks.  Rows are dealt by
-    # block, as the join above would leave all of a user's rows together.
-    block = ["year_month", "_prio", "date"]
-    rows = rows.withColumn("_prio", prio).repartition("user_id", *block)
-    in_block = Window.partitionBy("user_id", *block).orderBy("txn_id").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy("user_id").orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        rows.groupBy("user_id", *block)
-        .agg(F.sum("amount").alias("_b"))
-        .withColumn("_offset", F.coalesce(F.sum("_b").over(earlier), F.lit(0)))
-        .drop("_b")
-    )
-    return (
-        rows.withColumn("_in", F.sum("amount").over(in_block))
-        .join(materialize(offsets, "block-offsets"), ["user_id", *block])
-        .withColumn("running_balance", (F.col("_offset") + F.col("_in")).cast("decimal(28,2)"))
-        .select(*cols, "running_balance")
-    )
+    rows = rows.drop("running_balance").withColumn("_prio", prio)
+    return running_balance(rows, ("year_month", "_prio", "date", "txn_id")).select(*cols, "running_balance")
 
 
 def income_first_balance(ledger: DataFrame, earners: DataFrame) -> DataFrame:

@@ -16,9 +16,8 @@ Order of the rules (each later rule sees the output of the earlier ones):
 
 Scale: the cleaning shuffles the ledger once, by all columns that decide
 whether records are duplicates, so that even one user's busiest day is spread
-over many tasks.  The running balance is computed in two levels -- within a user-day, plus the user's total
-of all earlier days -- so a user holding a large share of all rows is still
-spread over one task per day instead of one task for the whole history.
+over many tasks.  The running balance sums range partitions of the sorted ledger
+and carries totals from one to the next, so no user or day has to fit one task.
 """
 
 from __future__ import annotations
@@ -36,6 +35,7 @@ from ledgerlens.functions import (
     sentence_case,
     title_case_runs,
 )
+from ledgerlens.operators.encoding import running_sums
 from ledgerlens.schemas import LEDGER_COLUMNS
 
 TEXT_COLUMNS = ("type", "category", "merchant", "payment_mode", "occupation")
@@ -153,26 +153,13 @@ def add_calendar(df: DataFrame) -> DataFrame:
     )
 
 
-def running_balance(df: DataFrame, day: str = "date", order: str = "txn_id") -> DataFrame:
-    """Cumulative ``amount`` per user ordered by ``day`` then ``order``; NULL for NULL users.
+def running_balance(df: DataFrame, order: tuple[str, ...] = ("date", "txn_id")) -> DataFrame:
+    """Cumulative ``amount`` per user in the order of ``order``; NULL for NULL users.
 
-    Computed as the running sum inside each (user, day) plus the sum of the
-    user's earlier days, so no single task holds a whole user's history.
+    A user's rows, and even those of a single day, are spread over as many tasks as their number needs.
     """
-    in_day = Window.partitionBy("user_id", day).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy("user_id").orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    day_totals = (
-        df.groupBy("user_id", day)
-        .agg(F.sum("amount").alias("_day_total"))
-        .withColumn("_offset", F.coalesce(F.sum("_day_total").over(earlier), F.lit(0)))
-        .drop("_day_total")
-    )
-    return (
-        df.withColumn("_in_day", F.sum("amount").over(in_day))
-        .join(day_totals, ["user_id", day], "left")
-        .withColumn("running_balance", (F.col("_offset") + F.col("_in_day")).cast("decimal(28,2)"))
-        .drop("_in_day", "_offset")
-    )
+    summed = running_sums(df, "user_id", list(order), {"running_balance": ("amount", "decimal(28,2)")})
+    return summed.withColumn("running_balance", F.when(F.col("user_id").isNotNull(), F.col("running_balance")))
 
 
 def clean_ledger(raw: DataFrame, balance: bool = True) -> DataFrame:

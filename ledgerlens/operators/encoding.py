@@ -59,6 +59,27 @@ def count_at_or_below(df: DataFrame, group: str, value: str, out: str) -> DataFr
     )
 
 
+def running_sums(df: DataFrame, group: str, order: list[str], sums: dict[str, tuple[str, str]], before: bool = False) -> DataFrame:
+    """Add running sums within each ``group``, in the order of ``order``, which names each of its rows.
+
+    ``sums`` maps new columns to the column they add up and their type.  With ``before`` a row's own value doesn't
+    count, and a group's first row has 0.
+
+    Rows are range-partitioned by group, then order, so that any group, and any single day of one, can lie in many
+    partitions.  Each partition sums its own rows.  Only groups that go on from one partition to the next need more: their
+    earlier partitions' totals, at most one row for each partition.
+    """
+    ranged = _ranged(df, group, *order)
+    upto = Window.partitionBy("_part", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1 if before else 0)
+    earlier = Window.partitionBy("_group").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(F.col("_part").alias("_of"), F.col(group).alias("_group")).agg(*(F.sum(c).alias(n) for n, (c, _) in sums.items()))
+    carried = totals.select("_of", "_group", *(F.sum(n).over(earlier).alias(f"_carried_{n}") for n in sums), (F.row_number().over(Window.partitionBy("_group").orderBy("_of")) > 1).alias("_on"))
+    carried = carried.where("_on").drop("_on")
+    added = {n: (F.coalesce(F.sum(c).over(upto), F.lit(0)) + F.coalesce(f"_carried_{n}", F.lit(0))).cast(kind) for n, (c, kind) in sums.items()}
+    joined = ranged.join(F.broadcast(carried), (F.col("_part") == F.col("_of")) & F.col(group).eqNullSafe(F.col("_group")), "left")
+    return joined.withColumns(added).select(*df.columns, *sums)
+
+
 def share_cut(df: DataFrame, column: str, share: float) -> float | None:
     """The least value that at least ``share`` of all non-NULL values don't exceed; NULL without any.
 

@@ -7,6 +7,7 @@ from oracle import assert_same, duck
 
 from ledgerlens.operators import adjustment, anomalies, cleaning, features, forecasts, patterns, personas, reports, signals
 from ledgerlens.plans import batch
+from ledgerlens.streaming import alerts
 
 UM = ["user_id", "year_month"]
 CASES = [
@@ -60,6 +61,7 @@ CASES = [
     ("period_index_adjustment", batch.period_index_adjustment, adjustment.PERIOD_INDEX_ADJUSTMENT_SQL, ["txn_id"]),
     ("overspend_cap", batch.overspend_cap, adjustment.OVERSPEND_CAP_SQL, ["txn_id"]),
     ("spend_floor_scaling", batch.spend_floor_scaling, adjustment.SPEND_FLOOR_SCALING_SQL, ["txn_id"]),
+    ("streaming_spike_alerts", alerts.streaming_spike_alerts, alerts.STREAMING_SPIKE_ALERTS_SQL, ["txn_id"]),
     ("income_first_balance", batch.income_first_balance, adjustment.INCOME_FIRST_BALANCE_SQL, ["txn_id"]),
 ]
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import utc_day
 from ledgerlens.plans import batch, incremental
 from ledgerlens.sources import read_ledger_raw
-from ledgerlens.streaming import ingest
+from ledgerlens.streaming import alerts, ingest
 
 
 def test_incremental_ledger_merge_resumes(spark, sf0001):
@@ -101,3 +101,15 @@ def test_streams_read_a_table_of_part_files(spark, sf0001):
     daily = batch.daily_features(spark, sf0001).select("user_id", "date", "daily_transaction_count", "daily_total_spending", "daily_total_income")
     assert_same(ingest.streaming_daily_totals(spark, base), daily.toPandas(), ["user_id", "date"])
     assert_same(ingest.streaming_monthly_totals(spark, base), batch.monthly_totals(spark, sf0001).toPandas(), ["user_id", "year_month"])
+
+
+def test_alerts_are_the_same_however_the_stream_is_cut(spark, sf0001):
+    staging, inbox, work = (tempfile.mkdtemp(prefix="run-") for _ in range(3))
+    for name in _split_arrivals(spark, sf0001, staging):
+        part = next(f for f in os.listdir(os.path.join(staging, name)) if f.endswith(".parquet"))
+        os.link(os.path.join(staging, name, part), os.path.join(inbox, f"{name}.parquet"))
+    stream = ingest.read_raw_stream(spark, inbox, files_per_batch=9)
+    cut = alerts.spike_alerts(stream, f"{work}/tables", f"{work}/checkpoint")
+    whole = alerts.streaming_spike_alerts(spark, sf0001)
+    assert whole.count() > 0
+    assert_same(cut, whole.toPandas(), ["txn_id"])

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.operators.cleaning import ledger_audit_approx
-from ledgerlens.operators.encoding import count_at_or_below, share_cut, sorted_codes
+from ledgerlens.operators import encoding
+from ledgerlens.operators.encoding import count_at_or_below, running_sums, share_cut, sorted_codes
 from ledgerlens.sources.stage import decode_list, decode_map
 
 
@@ -50,3 +51,19 @@ def test_literals_are_read_whole_or_not_at_all(spark):
     texts = ["{'Food': 1200.0, 'a b': 3}", "{'Food': 1} x", "{bad", "{}", "{'a': 'b'}"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(decode_map(F.col("t")).alias("t"))
     assert [r.t for r in rows.collect()] == [{"Food": 1200.0, "a b": 3.0}, {}, {}, {}, {}]
+
+
+def test_running_sums_spread_a_single_busy_day(spark):
+    # Made up: one user with thousands of rows on one day, beside a few small users and rows without a user.
+    rows = [("busy", 1, i, i % 7 - 3) for i in range(4_000)] + [(u, d, i, 1) for u in ("a", "z", None) for d in (2, 1) for i in range(5)]
+    df = spark.createDataFrame(rows, "user string, day int, id long, amount long").repartition(5)
+    for before in (False, True):
+        found = running_sums(df, "user", ["day", "id"], {"so_far": ("amount", "bigint")}, before)
+        want, sums = {}, {}
+        for user, day, i, amount in sorted(rows, key=lambda r: (str(r[0]), r[1], r[2])):
+            earlier = sums.get(user, 0)
+            sums[user] = earlier + amount
+            want[user, day, i] = earlier if before else sums[user]
+        assert {(r.user, r.day, r.id): r.so_far for r in found.collect()} == want
+    busy = encoding._ranged(df, "user", "day", "id").where("user = 'busy'")
+    assert busy.select("_part").distinct().count() > 4
