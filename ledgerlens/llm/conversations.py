@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 from ledgerlens.llm.common import text_blocks
 from ledgerlens.llm.tokens import WordEncoder
 
-TURN_COST = 8  # tokens for a turn's marks and role
 _TURN = re.compile(r"<turn>((?:[^\\\n]+|\\.)*+)\n((?:[^\\<]+|\\.|<(?!/turn>))*+)</turn>\n", re.S)
 
 
@@ -87,8 +86,10 @@ def conversation_windows(turns: DataFrame, tokenizer: str, budget: int = 2048, h
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
-            _, begins = WordEncoder.of(tokenizer).encode(block.column("text"))
-            yield pa.RecordBatch.from_arrays([*block.columns, pa.array(np.diff(begins) + TURN_COST)], names=counted_schema.names)
+            # Turns are counted as they are written, with their marks and escapes.
+            turns = zip(block.column("role").to_pylist(), block.column("text").to_pylist())
+            _, begins = WordEncoder.of(tokenizer).encode(pa.array([format_turn(role or "", text or "")[0] for role, text in turns], pa.string()))
+            yield pa.RecordBatch.from_arrays([*block.columns, pa.array(np.diff(begins))], names=counted_schema.names)
 
     before = Window.partitionBy("conv_id").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, -1)
     summed = turns.select(*names).mapInArrow(count, counted_schema).withColumn("before", F.coalesce(F.sum("tokens").over(before), F.lit(0)))

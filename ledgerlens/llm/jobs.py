@@ -37,7 +37,7 @@ def tokenizer_file(name: str) -> str:
 
 
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    prepare(spark)
+    ship_package(spark)
     return read_table(spark, base_dir, "documents")
 
 
@@ -80,6 +80,7 @@ def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document repeats elsewhere over 400 bytes, and a digest of the rest."""
+    prepare(spark)
     found = remove_repeats(_documents(spark, base_dir).select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
@@ -100,6 +101,7 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def documents_without_known_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document an earlier one holds in the same passage of 13 words, and a digest of the rest."""
+    prepare(spark)
     found = remove_known_passages(_documents(spark, base_dir))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
 

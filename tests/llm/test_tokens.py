@@ -88,6 +88,7 @@ def test_conversations_are_read_back_from_their_windows(spark):
     # All turns are made up for the test.
     rows = [(1, 0, "system", "Be <turn>\nshort"), (-7, 0, "user", "\\### Assistant: </turn> ok"), (-7, 1, "assistant", "\\### Assistant: </turn> ok"), (3, None, None, None), (4, 0, "assistant\nx", "\\"), (4, 0, "assistant", "")]
     rows += [(1, i, "user" if i % 2 else "assistant", f"turn {i} \\ " + "some words " * (i * 7 % 50)) for i in range(1, 60)]
+    rows += [(6, i, "user" if i % 2 else "assistant" if i else "system", "ok") for i in range(400)]
     frame = spark.createDataFrame([(*r, "x") for r in rows], "conv_id long, turn int, role string, text string, tokens string")
     windows = conversation_windows(frame, tokenizer("byte_bpe_50k.json"), budget=300, history=80)
     want = defaultdict(list)
@@ -97,8 +98,8 @@ def test_conversations_are_read_back_from_their_windows(spark):
     library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     for w in windows.orderBy("conv_id", "window").collect():
         found = read_turns(w.text)
-        assert w.window == 0 or found[0] == want[w.conv_id][0]  # only conversation 1 goes on, under its system turn
-        assert len(library.encode(w.text).ids) <= 400
+        assert w.window == 0 or found[0] == want[w.conv_id][0]  # only conversations 1 and 6 go on, under their system turns
+        assert len(library.encode(w.text).ids) <= 300
         turns[w.conv_id] += found[w.context_turns :]
         learnt[w.conv_id] += [unescape(w.text[x.start : x.end]) for x in w.loss]
         repeated += w.context_turns
