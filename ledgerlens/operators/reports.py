@@ -599,6 +599,17 @@ def export_reports(reports: DataFrame, template: str | None = None, placeholder:
         doc = F.concat(F.lit(before), doc, F.lit(after))
     return reports.select(*UM, doc.alias("document"))
 
+
+def write_documents(documents: DataFrame, path: str) -> DataFrame:
+    """Write exported reports as JSON lines, in a folder for each month under the new folder ``path``, and read them back.
+
+    A line holds user_id and document, so a template may have line feeds.
+    """
+    documents.write.partitionBy("year_month").json(path)
+    schema = "user_id string, document string, year_month string"
+    return documents.sparkSession.read.schema(schema).json(path).select(*UM, "document")
+
+
 REPORT_CTES = SIGNAL_CTES + """,
 report_keys AS (SELECT user_id, year_month FROM signals WHERE user_id IS NOT NULL AND year_month IS NOT NULL)"""
 

@@ -6,6 +6,8 @@ over the whole of its input tables.
 
 from __future__ import annotations
 
+import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
@@ -30,6 +32,8 @@ from ledgerlens.plans.context import Stages
 from ledgerlens.session import materialize
 from ledgerlens.sources import decode_stage
 
+log = logging.getLogger(__name__)
+
 
 # --- accounts and ledger assembly -------------------------------------------
 
@@ -443,17 +447,25 @@ def train_and_score(signal_table: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def spend_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each user's newest forecast from the three trained models."""
-    scored, _ = forecast_scores(Stages(spark, base_dir))
+    """Each user's newest forecast from the three trained models, whose held-out quality is logged."""
+    s = Stages(spark, base_dir)
+    scored, _ = forecast_scores(s)
+    for row in held_out_quality(s).collect():
+        log.info("%s %s over %d held-out rows: %s", row["target"], row["metric"], row["rows"], row["value"])
     latest = forecasts.latest_forecast(scored)
     return latest.select(*UM, "pred_next_spending", "pred_next_savings", "overspend_risk_prob")
 
 
 def forecast_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out RMSE, R2 and accuracy of the trained forecast models."""
-    _, test = forecast_scores(Stages(spark, base_dir))
+    return held_out_quality(Stages(spark, base_dir))
+
+
+def held_out_quality(s: Stages) -> DataFrame:
+    """The metrics of the models behind :func:`forecast_scores`, stored beside their scores."""
+    _, test = forecast_scores(s)
     evaluated = test.withColumn("pred_overspend_risk", F.col("overspend_risk_prob") >= 0.5)
-    return forecasts.forecast_metrics(evaluated)
+    return s.stored("forecast-metrics", lambda: forecasts.forecast_metrics(evaluated))
 
 
 # --- reports ---------------------------------------------------------------------------
@@ -560,17 +572,11 @@ def report_lookup(spark: SparkSession, base_dir: str, user_id: str | None = None
     return reports.select_user_month(reports_for(s, user_id), user_id, month[0])
 
 
-def insight_prompt_export(spark: SparkSession, base_dir: str, template: str | None = None) -> DataFrame:
-    """Every report as one JSON document, optionally wrapped in a text template."""
-    return reports.export_reports(reports_for(Stages(spark, base_dir)), template)
+def insight_prompt_export(spark: SparkSession, base_dir: str, template: str | None = None, out_path: str | None = None) -> DataFrame:
+    """Write every report as one JSON document, optionally wrapped in a text template, and return the documents.
 
-
-def write_report_documents(
-    spark: SparkSession, base_dir: str, out_path: str, template: str | None = None, partition_by_month: bool = True
-) -> None:
-    """Write every report as one JSON document per line, partitioned by month, for batch narration."""
-    docs = insight_prompt_export(spark, base_dir, template)
-    writer = docs.select("year_month", "document").write.mode("overwrite")
-    if partition_by_month:
-        writer = writer.partitionBy("year_month")
-    writer.text(out_path)
+    They go to the new folder ``out_path``, by default one of this call's own in the shared folder.
+    """
+    s = Stages(spark, base_dir)
+    path = out_path or f"{store.work_folder(spark, [s.path('ledger_raw')], 'report-documents')}/{uuid.uuid4().hex[:12]}"
+    return reports.write_documents(reports.export_reports(reports_for(s), template), path)

@@ -7,6 +7,8 @@ on how the stream is cut into batches.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +23,19 @@ from ledgerlens.streaming.ingest import _run, stream_table
 
 SUMS = {"n": "bigint", "total": "decimal(38,0)", "squares": "decimal(38,0)"}
 STATE = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("n", T.LongType()), *(T.StructField(c, T.DecimalType(38, 0)) for c in ("total", "squares"))])
-ALERT_COLUMNS = ("txn_id", "user_id", "date", "amount", "category", "merchant", "recorded_at", "history_count", "z_score")
+ALERTS = T.StructType(
+    [
+        T.StructField("txn_id", T.LongType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("amount", T.DecimalType(18, 2)),
+        T.StructField("category", T.StringType()),
+        T.StructField("merchant", T.StringType()),
+        T.StructField("recorded_at", T.TimestampType()),
+        T.StructField("history_count", T.LongType()),
+        T.StructField("z_score", T.DoubleType()),
+    ]
+)
 
 
 def _z_score(amount: Column, n: Column, total: Column, squares: Column) -> Column:
@@ -38,7 +52,7 @@ def spike_alerts(stream: DataFrame, out_root: str, checkpoint: str, limit: float
 
     Records come in the order of ``recorded_at``, ties by ``txn_id``.  Of duplicates the first arrival counts.  An expense
     is an alert if at least two came before it and it lies more than ``limit`` deviations from their mean.  Each
-    batch writes a folder of alerts, then the users' sums; a batch that was stopped between the two writes the same again.
+    batch writes a folder of alerts, then commits it with the users' sums; what a stopped batch left uncommitted is never read.
     """
     spark = stream.sparkSession
     state = KeyedTable(spark, f"{out_root}/history", STATE, ["user_id"])
@@ -61,14 +75,16 @@ def spike_alerts(stream: DataFrame, out_root: str, checkpoint: str, limit: float
         known = state.read().withColumnsRenamed({c: f"_{c}_known" for c in SUMS})
         judged = judged.join(known, "user_id", "left").withColumns({c: (F.col(c) + F.coalesce(f"_{c}_known", F.lit(0))).cast(kind) for c, kind in SUMS.items()})
         alerts = judged.where("n >= 2").withColumns({"history_count": F.col("n"), "z_score": _z_score(*map(F.col, ("amount", "n", "total", "squares")))})
-        alerts.where(F.abs("z_score") > limit).select(*ALERT_COLUMNS).write.mode("overwrite").parquet(f"{out_root}/alerts/epoch={epoch}")
+        folder = f"{out_root}/alerts/{epoch}-{uuid.uuid4().hex[:12]}"
+        alerts.where(F.abs("z_score") > limit).select(*ALERTS.names).write.parquet(folder)
         more = spent.groupBy("user_id").agg(*(F.sum(c).cast(SUMS[k]).alias(k) for k, c in columns.items()))
         merged = more.join(known, "user_id", "left").select("user_id", *((F.col(c) + F.coalesce(f"_{c}_known", F.lit(0))).cast(kind).alias(c) for c, kind in SUMS.items()))
-        state.commit(merged, {"epoch": epoch, "last": list(latest) if latest else last})
+        state.commit(merged, {"epoch": epoch, "last": list(latest) if latest else last, "alerts": folder})
 
     groups = parse_records(stream).groupBy(*DUPLICATE_KEY).agg(first)
     _run(groups.writeStream.outputMode("update").foreachBatch(judge), checkpoint)
-    return spark.read.parquet(f"{out_root}/alerts").select(*ALERT_COLUMNS)
+    found = [c["alerts"] for c in state.committed()]
+    return spark.read.schema(ALERTS).parquet(*found) if found else spark.createDataFrame([], ALERTS)
 
 
 def streaming_spike_alerts(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:

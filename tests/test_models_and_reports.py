@@ -1,6 +1,9 @@
 """Anomalies, personas, forecasts and reports on small made-up tables."""
 
 import datetime as dt
+import json
+import os
+import tempfile
 
 import numpy as np
 import pytest
@@ -8,6 +11,7 @@ from ledgers import raw_rows
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import anomalies, cleaning, features, forecasts, isolation_forest, personas, reports
+from ledgerlens.plans import batch
 
 TS = dt.datetime(2024, 1, 1)
 UM = ["user_id", "year_month"]
@@ -225,3 +229,26 @@ def test_top_insights_pins_financial_health(spark):
         "user_id string, year_month string, insight_candidates array<struct<id:string,type:string,priority:double,data:string>>",
     )
     assert [r["id"] for r in reports.top_insights(short).orderBy("rank").collect()] == ["f", "financial_health_overview"]
+
+
+def test_documents_are_written_by_month(spark):
+    path = tempfile.mkdtemp(prefix="run-") + "/documents"
+    rows = [("a", "2024-01", 2.5, None), ("b", "2024-02", 2.5, "é\n")]
+    rows = spark.createDataFrame(rows, "user_id string, year_month string, total_spending double, note string")
+    found = reports.write_documents(reports.export_reports(rows, "Report:\n{report}\nEnd"), path).orderBy("user_id").collect()
+    assert sorted(n for n in os.listdir(path) if "=" in n) == ["year_month=2024-01", "year_month=2024-02"]
+    assert [(d.user_id, d.year_month) for d in found] == [("a", "2024-01"), ("b", "2024-02")]
+    inner = [json.loads(d.document.removeprefix("Report:\n").removesuffix("\nEnd")) for d in found]
+    assert [(x["total_spending"], x["note"]) for x in inner] == [(2.5, None), (2.5, "é\n")]
+
+
+def test_held_out_quality_is_stored_with_the_scores(spark, monkeypatch, caplog):
+    # Stand-in scores, made up for the test: the models themselves are tested above.
+    rows = [("a", "2024-01", 10.0, 12.0, 0.2, 0.1, True, 0.9), ("b", "2024-01", 20.0, 20.0, 0.4, 0.4, False, 0.7)]
+    scored = spark.createDataFrame(rows, "user_id string, year_month string, target_next_spending double, pred_next_spending double, target_next_savings_rate double, pred_next_savings double, overspend_risk boolean, overspend_risk_prob double")
+    monkeypatch.setattr(batch, "forecast_scores", lambda s: (scored, scored))
+    base = tempfile.mkdtemp(prefix="run-")
+    with caplog.at_level("INFO", logger="ledgerlens.plans.batch"):
+        assert batch.spend_forecasts(spark, base).count() == 2
+    assert len(caplog.messages) == 5 and "overspend_risk accuracy over 2 held-out rows: 0.5" in caplog.messages
+    assert {(r.target, r.metric): round(r.value, 6) for r in batch.forecast_quality(spark, base).collect()}["spending", "rmse"] == round(2**0.5, 6)
