@@ -8,13 +8,16 @@ order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.boosting import fit_together, predict_together
@@ -55,13 +58,17 @@ def next_month_targets(monthly: DataFrame) -> DataFrame:
     )
 
 
+def labelled_rows(features: DataFrame) -> DataFrame:
+    """Rows that a model can learn from: all lag-1 values and both targets are known."""
+    return features.na.drop(subset=[*LAG1_FEATURES, "target_next_spending", "target_next_savings_rate"])
+
+
 def training_split(features: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Eligible labelled rows (all lag-1 values and both targets) with a stable ``is_test`` flag.
 
     Raises ``ValueError`` when no row is eligible.
     """
-    needed = [*LAG1_FEATURES, "target_next_spending", "target_next_savings_rate"]
-    eligible = features.na.drop(subset=needed)
+    eligible = labelled_rows(features)
     if eligible.limit(1).count() == 0:
         raise ValueError("no labelled user-month has all lag-1 features and both targets")
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("user_id"), F.col("year_month")), F.lit(10_000))
@@ -148,8 +155,8 @@ class _ProbabilityOfTrue:
         )
 
 
-def fit_risk_model(train: DataFrame, features: Sequence[str] = LAG1_FEATURES, seed: int = 42):
-    """Probability that next spend exceeds this income: 200 trees, rate 0.1, depth 5, log loss.
+def fit_risk_model(train: DataFrame, features: Sequence[str] = LAG1_FEATURES, seed: int = 42, trees: int = 200):
+    """Probability that next spend exceeds this income: boosted trees, rate 0.1, depth 5, log loss.
 
     A training set with one class yields a constant probability of 1 or 0.
     """
@@ -159,7 +166,7 @@ def fit_risk_model(train: DataFrame, features: Sequence[str] = LAG1_FEATURES, se
     gbt = GBTClassifier(
         featuresCol="features",
         labelCol="_label",
-        maxIter=200,
+        maxIter=trees,
         stepSize=0.1,
         maxDepth=5,
         lossType="logistic",
@@ -179,6 +186,45 @@ def apply_risk(model, df: DataFrame, features: Sequence[str]) -> DataFrame:
     return model.transform(_assemble(df, features)).drop("features")
 
 
+@dataclass
+class ForecastModels:
+    """The spend, savings and overspend-risk models of one training set."""
+
+    spend: GBTRegressionModel
+    savings: GBTRegressionModel
+    risk: _ProbabilityOfTrue | ConstantProbability
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """``rows``, which hold all lag-1 values, with the three predictions."""
+        out = apply_model(self.spend, rows, LAG1_FEATURES, "pred_next_spending")
+        out = apply_model(self.savings, out, LAG1_FEATURES, "pred_next_savings")
+        return apply_risk(self.risk, out, LAG1_FEATURES)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the models to ``folder``, which must not hold any yet."""
+        self.spend.save(f"{folder}/spend")
+        self.savings.save(f"{folder}/savings")
+        constant = isinstance(self.risk, ConstantProbability)
+        if not constant:
+            self.risk.model.save(f"{folder}/risk")
+        # Without a row here, the risk has a model of its own.
+        rows = [(self.risk.value,)] if constant else []
+        spark.createDataFrame(rows, "probability double").write.parquet(f"{folder}/constant-risk")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ForecastModels:
+        constant = spark.read.parquet(f"{folder}/constant-risk").first()
+        risk = ConstantProbability(constant[0]) if constant else _ProbabilityOfTrue(GBTClassificationModel.load(f"{folder}/risk"))
+        return cls(GBTRegressionModel.load(f"{folder}/spend"), GBTRegressionModel.load(f"{folder}/savings"), risk)
+
+
+def fit_models(train: DataFrame) -> ForecastModels:
+    """All three models; their many short jobs run side by side."""
+    rows = training_rows(train)
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        return ForecastModels(*pool.map(lambda fit: fit(rows), (fit_spend_model, fit_savings_model, fit_risk_model)))
+
+
 def training_frame(signals: DataFrame) -> DataFrame:
     """Lag features joined with next-month targets, one row per signal row."""
     lags = lag_features(signals.select(*UM, *LAG_MEASURES))
@@ -218,6 +264,48 @@ def latest_forecast(scored: DataFrame) -> DataFrame:
     return scored.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def backtest(signals: DataFrame, months: int = 3, fit: Callable[[DataFrame], GBTRegressionModel] = fit_spend_model) -> DataFrame:
+    """Each user's spend in the latest ``months`` months as a model would have predicted it a month before.
+
+    The model of a month learns only from spend recorded for earlier months.  A month with nothing to learn from
+    gives no rows.
+    """
+    w = by_month()
+    following = signals.select(*UM, F.lead("year_month").over(w).alias("next_month"), F.lead("total_spending").over(w).alias("actual_spending"))
+    rows = materialize(labelled_rows(training_frame(signals)).join(following, UM), "backtest-rows")
+    latest = [r[0] for r in signals.select("year_month").distinct().orderBy(F.desc("year_month")).limit(months).collect()]
+
+    def predict(month: str) -> DataFrame:
+        known = rows.where(F.col("next_month") < month)
+        count = known.count()
+        due = rows.where(F.col("next_month") == month)
+        found = apply_model(fit(known), due, LAG1_FEATURES, "pred_spending") if count else due.where("false").withColumn("pred_spending", F.lit(0.0))
+        return found.select(
+            "user_id",
+            F.col("next_month").alias("year_month"),
+            "pred_spending",
+            F.col("actual_spending").cast("decimal(28,2)").alias("actual_spending"),
+            F.lit(count).cast("bigint").alias("training_rows"),
+        )
+
+    if not latest:
+        latest = [""]  # no months: an empty table with the same columns
+    with ThreadPoolExecutor(max_workers=len(latest)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(predict, latest))
+
+
+def backtest_quality(predictions: DataFrame) -> DataFrame:
+    """RMSE and R2 of :func:`backtest` for each month; R2 is NULL where all users spent the same."""
+    actual = F.col("actual_spending").cast("double")
+    squares = F.sum((F.col("pred_spending") - actual) ** 2)
+    spread = F.var_pop(actual) * F.count("*")
+    return predictions.groupBy("year_month").agg(
+        F.count("*").alias("rows"),
+        F.sqrt(squares / F.count("*")).alias("rmse"),
+        F.when(spread > 0, 1 - squares / spread).alias("r2"),
+    )
+
+
 def forecast_metrics(evaluated: DataFrame) -> DataFrame:
     """RMSE and R2 for spend and savings rate, accuracy for overspend risk.
 

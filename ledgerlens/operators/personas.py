@@ -8,7 +8,9 @@ by the feature count.  k-means is MLlib's distributed implementation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,20 +65,22 @@ def feature_columns(vectors: DataFrame) -> list[str]:
     return [c for c in vectors.columns if c != "user_id" and c.rsplit("_", 1)[-1] in VECTOR_STATS]
 
 
-def standardize(vectors: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Centre each feature on its mean over users and divide by its population std (0 if constant)."""
+def standard_figures(vectors: DataFrame, columns: list[str]) -> list[tuple[float | None, float | None]]:
+    """Each feature's mean and population std over users."""
+    stats = vectors.agg(*[F.avg(c) for c in columns], *[F.stddev_pop(c) for c in columns]).first()
+    return list(zip(stats[: len(columns)], stats[len(columns) :]))
+
+
+def standardize(vectors: DataFrame, columns: list[str] | None = None, figures: list[tuple[float | None, float | None]] | None = None) -> DataFrame:
+    """Centre each feature on its mean over users and divide by its population std (0 if constant).
+
+    ``figures`` are those of other users, such as the ones that a saved model learned from.
+    """
     cols = columns or feature_columns(vectors)
-    stats = vectors.agg(
-        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
-        *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(cols)],
-    ).first()
     out = []
-    for i, c in enumerate(cols):
-        mean, std = stats[f"m{i}"], stats[f"s{i}"]
-        if std is None or std == 0 or mean is None:
-            out.append(F.lit(0.0).alias(c))
-        else:
-            out.append(((F.col(c) - F.lit(mean)) / F.lit(std)).alias(c))
+    for c, (mean, std) in zip(cols, figures or standard_figures(vectors, cols)):
+        constant = std is None or std == 0 or mean is None
+        out.append((F.lit(0.0) if constant else (F.col(c) - F.lit(mean)) / F.lit(std)).alias(c))
     return vectors.select("user_id", *out)
 
 
@@ -160,6 +164,64 @@ def persona_clusters(
     return assigned.select("user_id", mapping[F.col("_c")].cast("int").alias("persona_cluster"))
 
 
+@dataclass
+class PersonaCentres:
+    """What places a new vector among learned personas: features, their means and stds, and each persona's centre."""
+
+    features: list[str]
+    figures: list[tuple[float | None, float | None]]
+    centres: dict[int, list[float]]
+
+    @classmethod
+    def of(cls, personas: DataFrame, vectors: DataFrame) -> PersonaCentres:
+        """The mean standardised vector of every persona's users."""
+        features = feature_columns(vectors)
+        figures = standard_figures(vectors, features)
+        members = personas.join(standardize(vectors, features, figures), "user_id")
+        rows = members.groupBy("persona_cluster").agg(*[F.avg(c) for c in features]).collect()  # one row per persona
+        return cls(features, figures, {r[0]: list(r[1:]) for r in rows})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write one row per feature to ``path``."""
+        rows = [(i, f, *self.figures[i], {c: v[i] for c, v in self.centres.items()}) for i, f in enumerate(self.features)]
+        spark.createDataFrame(rows, "position int, feature string, mean double, std double, centres map<int,double>").write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PersonaCentres:
+        rows = spark.read.parquet(path).orderBy("position").collect()
+        return cls([r.feature for r in rows], [(r.mean, r.std) for r in rows], {c: [r.centres[c] for r in rows] for c in rows[0].centres})
+
+    def distances(self, vectors: DataFrame, k: int = 3) -> DataFrame:
+        """Per user ``distance_0`` to ``distance_<k-1>`` (NULL for a persona without users) and ``nearest_cluster``."""
+        at = standardize(vectors, self.features, self.figures).select("user_id", F.array(*self.features).alias("at"))
+
+        def distance(centre: list[float] | None) -> Column:
+            if centre is None:
+                return F.lit(None).cast("double")
+            squares = F.zip_with("at", F.array(*map(F.lit, centre)), lambda a, b: (a - b) * (a - b))
+            return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))
+
+        names = [f"distance_{c}" for c in range(k)]
+        out = at.select("user_id", *(distance(self.centres.get(c)).alias(n) for c, n in enumerate(names)))
+        least = F.array_min(F.array(*names))
+        return out.withColumn("nearest_cluster", F.coalesce(*(F.when(_same_distance(F.col(n), least), c) for c, n in enumerate(names))))
+
+
+def _same_distance(distance: Column, least: Column) -> Column:
+    """Whether a distance exceeds the least one by no more than rounding can."""
+    return distance - least < F.greatest(F.lit(1e-6), distance * 1e-6)
+
+
+def assignment_check(personas: DataFrame, vectors: DataFrame, k: int = 3) -> DataFrame:
+    """Per user, the distance to every persona's centre, the nearest one, and whether it is as near as the user's own."""
+    distances = PersonaCentres.of(personas, vectors).distances(vectors, k)
+    names = [f"distance_{c}" for c in range(k)]
+    own = F.get(F.array(*names), F.col("persona_cluster"))
+    return personas.join(distances, "user_id").select(
+        "user_id", "persona_cluster", *names, "nearest_cluster", _same_distance(own, F.array_min(F.array(*names))).alias("is_nearest")
+    )
+
+
 def profile_columns(vectors: DataFrame) -> list[str]:
     """Vector columns summarised in persona profiles, grouped by the measure they describe."""
     vec = feature_columns(vectors)

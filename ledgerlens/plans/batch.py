@@ -357,6 +357,12 @@ def persona_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return _clusters(Stages(spark, base_dir))
 
 
+def persona_assignment_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user, the distance to each persona's centre and whether its own is the nearest."""
+    s = Stages(spark, base_dir)
+    return personas.assignment_check(_clusters(s), s.vectors)
+
+
 # --- forecasts -----------------------------------------------------------------------
 
 def lag_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -430,20 +436,8 @@ def train_and_score(signal_table: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Train the spend, savings and risk models; score every row with lag-1 features and the test rows."""
     frame = materialize(forecasts.training_frame(signal_table), "training-frame")
     split = forecasts.training_split(frame)
-    train = forecasts.training_rows(split.where(~F.col("is_test")))
-    # The three fits are independent Spark jobs; running them side by side
-    # overlaps their per-tree scheduling overhead.
-    fits = (forecasts.fit_spend_model, forecasts.fit_savings_model, forecasts.fit_risk_model)
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        spend, savings, risk = pool.map(lambda fit: fit(train), fits)
-    feats = forecasts.LAG1_FEATURES
-
-    def score(df: DataFrame) -> DataFrame:
-        out = forecasts.apply_model(spend, df, feats, "pred_next_spending")
-        out = forecasts.apply_model(savings, out, feats, "pred_next_savings")
-        return forecasts.apply_risk(risk, out, feats)
-
-    return score(frame.na.drop(subset=list(feats))), score(split.where(F.col("is_test")))
+    models = forecasts.fit_models(split.where(~F.col("is_test")))
+    return models.score(frame.na.drop(subset=list(forecasts.LAG1_FEATURES))), models.score(split.where(F.col("is_test")))
 
 
 def spend_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -456,6 +450,15 @@ def spend_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest.select(*UM, "pred_next_spending", "pred_next_savings", "overspend_risk_prob")
 
 
+def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's spend in the last three months, predicted from earlier months only; the quality by month is logged."""
+    s = Stages(spark, base_dir)
+    found = s.stored("backtest", lambda: forecasts.backtest(s.signals))
+    for row in forecasts.backtest_quality(found).orderBy("year_month").collect():
+        log.info("spend forecast for %s over %d users: rmse %s, r2 %s", row["year_month"], row["rows"], row["rmse"], row["r2"])
+    return found
+
+
 def forecast_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out RMSE, R2 and accuracy of the trained forecast models."""
     return held_out_quality(Stages(spark, base_dir))

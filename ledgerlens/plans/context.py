@@ -6,6 +6,7 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.operators import cleaning, features, personas, signals
@@ -20,18 +21,22 @@ class Stages:
     ``spend_targets`` and ``signal_exports`` as ``<name>.parquet``.
     The ledger, feature and signal tables are stored on first use and read by
     every later job over the same export; the other properties are lazy plans.
+    With ``before``, a timestamp with its time zone, they hold only what the
+    ledger records received before that moment tell.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, before: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.before = before
 
     def path(self, name: str) -> str:
         return tables.table_path(self.base_dir, name)
 
     @cached_property
     def raw(self) -> DataFrame:
-        return tables.read_ledger_raw(self.spark, self.path("ledger_raw"))
+        rows = tables.read_ledger_raw(self.spark, self.path("ledger_raw"))
+        return rows if self.before is None else rows.where(F.col("recorded_at") < F.lit(self.before).cast("timestamp"))
 
     @cached_property
     def accounts(self) -> DataFrame:
@@ -51,7 +56,7 @@ class Stages:
 
     def stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table ``name`` made from the ledger export: built and written by the first job that needs it."""
-        return store.stage(self.spark, name, [self.path("ledger_raw")], build)
+        return store.stage(self.spark, name, [self.path("ledger_raw")], build, self.before)
 
     @cached_property
     def ledger(self) -> DataFrame:

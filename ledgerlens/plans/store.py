@@ -85,3 +85,15 @@ def stage(
         path = f"{folder}/{uuid.uuid4().hex[:12]}"
         build().write.parquet(path)
     return spark.read.parquet(path)
+
+
+def stored_folder(spark: SparkSession, name: str, inputs: Iterable[str], fill: Callable[[str], None], params: object = None) -> str:
+    """The folder of results that aren't one table, such as models: ``fill`` writes them there if no earlier job did."""
+    folder = f"{stage_root(spark)}/{name}-{fingerprint(spark, inputs, params)}"
+    path = _finished(spark, folder)
+    if path is None:
+        path = f"{folder}/{uuid.uuid4().hex[:12]}"
+        fill(path)
+        fs, marker = _path(spark, path + "/_SUCCESS")
+        fs.create(marker).close()
+    return path
