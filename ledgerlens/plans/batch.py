@@ -186,28 +186,24 @@ def income_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- patterns -------------------------------------------------------------------
 
-def _totals_with(s: Stages, *cols: str) -> DataFrame:
-    return s.monthly_totals.join(s.monthly.select(*UM, *cols), UM, "left")
-
-
 def merchant_dependency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and month, top-merchant share of spend and a dependency flag."""
     s = Stages(spark, base_dir)
-    out = patterns.merchant_dependency(_totals_with(s, "top_merchants_spend"))
+    out = patterns.merchant_dependency(s.monthly)
     return out.select(*UM, "merchant_concentration", "is_high_merchant_dependency")
 
 
 def recurring_burden(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and month, recurring share of spend and its level."""
     s = Stages(spark, base_dir)
-    out = patterns.recurring_burden(_totals_with(s, "recurring_expense_total"))
+    out = patterns.recurring_burden(s.monthly)
     return out.select(*UM, "recurring_expense_total", "recurring_to_spend_ratio", "recurring_burden_level")
 
 
 def payment_preference(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and month, cash-heavy, digital-heavy or mixed."""
     s = Stages(spark, base_dir)
-    out = patterns.payment_preference(_totals_with(s, "cash_vs_digital_ratio"))
+    out = patterns.payment_preference(s.monthly)
     return out.select(*UM, "cash_vs_digital_ratio", "payment_preference")
 
 
@@ -247,10 +243,7 @@ def user_month_signals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rule_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and month, eight rule-based warning flags."""
-    s = Stages(spark, base_dir)
-    return signals.rule_flags(patterns.user_month_patterns(s.monthly, s.daily, s.shares)).select(
-        *UM, *signals.RULE_FLAGS
-    )
+    return signals.rule_flags(user_month_patterns(spark, base_dir)).select(*UM, *signals.RULE_FLAGS)
 
 
 def monthly_zscores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -279,7 +272,7 @@ def category_shift(spark: SparkSession, base_dir: str) -> DataFrame:
 def cash_usage_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and month, change in the cash share of spend."""
     s = Stages(spark, base_dir)
-    out = signals.cash_usage_change(_totals_with(s, "cash_vs_digital_ratio"))
+    out = signals.cash_usage_change(s.monthly)
     return out.select(
         *UM, "comp_prev_cash_ratio", "comp_cash_ratio_change", "comp_cash_usage_increase", "comp_cash_usage_decrease"
     )
@@ -532,28 +525,30 @@ def model_sections(s: Stages) -> tuple[DataFrame, DataFrame, DataFrame, DataFram
     return anomaly_table, segments, peers, outlook
 
 
-def reports_for(s: Stages, user_id: str | None = None) -> DataFrame:
-    """The reports of all users, or of one."""
-    anomaly_table, segments, peers, outlook = model_sections(s)
-    sections = (s.signals, s.ledger_nb, s.daily, anomaly_table, segments, peers, outlook, declared_profiles(s))
-    if user_id is not None:
-        sections = [section.where(F.col("user_id") == user_id) for section in sections]
-    return reports.build_reports(*sections)
+def stored_reports(s: Stages) -> DataFrame:
+    """The reports of all users, stored in order of users, so that reading one user's skips most of the table."""
+
+    def build() -> DataFrame:
+        anomaly_table, segments, peers, outlook = model_sections(s)
+        found = reports.build_reports(s.signals, s.ledger_nb, s.daily, anomaly_table, segments, peers, outlook, declared_profiles(s))
+        return found.repartitionByRange("user_id", "year_month").sortWithinPartitions(*UM)
+
+    return store.stage(s.spark, "reports", [s.path("ledger_raw"), s.path("accounts")], build)
 
 
 def user_month_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """One nested report per user and month with ranked insight candidates."""
-    return reports_for(Stages(spark, base_dir))
+    return stored_reports(Stages(spark, base_dir))
 
 
 def insight_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and month, the scored insight candidates in priority order."""
-    return reports_for(Stages(spark, base_dir)).select(*UM, "insight_candidates")
+    return stored_reports(Stages(spark, base_dir)).select(*UM, "insight_candidates")
 
 
 def top_insights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and month, the five best candidates, always including financial health."""
-    return reports.top_insights(reports_for(Stages(spark, base_dir)))
+    return reports.top_insights(stored_reports(Stages(spark, base_dir)))
 
 
 def report_lookup(spark: SparkSession, base_dir: str, user_id: str | None = None, year_month: str | None = None) -> DataFrame:
@@ -568,11 +563,11 @@ def report_lookup(spark: SparkSession, base_dir: str, user_id: str | None = None
         user_id = months.agg(F.min("user_id")).first()[0]
         if user_id is None:
             raise LookupError("no reports")
-    # The month is settled before any model runs, and every section is built for this user alone.
+    # The month is settled first: an unknown one must not wait for reports to be built.
     month = reports.select_user_month(months, user_id, year_month).select("year_month").first()
     if month is None:
         raise LookupError(f"no report for user {user_id!r}" + (f" in {year_month}" if year_month else ""))
-    return reports.select_user_month(reports_for(s, user_id), user_id, month[0])
+    return reports.select_user_month(stored_reports(s), user_id, month[0])
 
 
 def insight_prompt_export(spark: SparkSession, base_dir: str, template: str | None = None, out_path: str | None = None) -> DataFrame:
@@ -582,4 +577,4 @@ def insight_prompt_export(spark: SparkSession, base_dir: str, template: str | No
     """
     s = Stages(spark, base_dir)
     path = out_path or f"{store.work_folder(spark, [s.path('ledger_raw')], 'report-documents')}/{uuid.uuid4().hex[:12]}"
-    return reports.write_documents(reports.export_reports(reports_for(s), template), path)
+    return reports.write_documents(reports.export_reports(stored_reports(s), template), path)

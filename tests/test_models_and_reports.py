@@ -252,3 +252,28 @@ def test_held_out_quality_is_stored_with_the_scores(spark, monkeypatch, caplog):
         assert batch.spend_forecasts(spark, base).count() == 2
     assert len(caplog.messages) == 5 and "overspend_risk accuracy over 2 held-out rows: 0.5" in caplog.messages
     assert {(r.target, r.metric): round(r.value, 6) for r in batch.forecast_quality(spark, base).collect()}["spending", "rmse"] == round(2**0.5, 6)
+
+
+def test_a_lookup_reads_stored_reports(spark, sf0001, monkeypatch):
+    export = tempfile.mkdtemp(prefix="run-")
+    for name in ("ledger_raw.parquet", "accounts.parquet"):
+        os.symlink(os.path.join(sf0001, name), os.path.join(export, name))
+    built = []
+
+    def without_models(s):
+        built.append(1)
+        none_iso = spark.createDataFrame([], "txn_id bigint, iso_anomaly boolean")
+        return anomalies.transaction_anomalies(s.ledger_nb, anomalies.amount_spikes(s.ledger_nb), none_iso), None, None, None
+
+    monkeypatch.setattr(batch, "model_sections", without_models)
+    for user, month in (("nobody", None), (None, "1999-01")):
+        with pytest.raises(LookupError):
+            batch.report_lookup(spark, export, user, month)
+    assert not built
+    whole = batch.user_month_reports(spark, export)
+    newest = {r[0]: r[1] for r in whole.groupBy("user_id").agg(F.max("year_month")).collect()}
+    user = max(newest)
+    assert [(r.user_id, r.year_month) for r in batch.report_lookup(spark, export, user).collect()] == [(user, newest[user])]
+    earlier = whole.where(F.col("user_id") == user).agg(F.min("year_month")).first()[0]
+    assert [r.year_month for r in batch.report_lookup(spark, export, user, earlier).collect()] == [earlier]
+    assert built == [1]
