@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from oracle import assert_same
 from pyspark.sql import functions as F
 
@@ -12,23 +13,52 @@ from ledgerlens.sources import read_ledger_raw
 from ledgerlens.streaming import alerts, ingest
 
 
-def test_incremental_ledger_merge_resumes(spark, sf0001):
+def _files(table):
+    """Names of the data files of every bucket."""
+    return {b: sorted(os.listdir(os.path.join(table.rows, b))) for b in os.listdir(table.rows) if b.startswith("bucket=")}
+
+
+def test_incremental_ledger_merge_resumes(spark, sf0001, monkeypatch):
     work = tempfile.mkdtemp(prefix="run-")
-    first = incremental.merge_ledger_batches(spark, sf0001, work, days_per_pass=31, max_passes=4)
-    done = first.last_commit()
-    assert done is not None and len(first.committed()) == 4
-    table = incremental.merge_ledger_batches(spark, sf0001, work, days_per_pass=31)
+    first = incremental.merge_ledger_batches(spark, sf0001, work, days_per_merge=150, max_merges=2)
+    assert len(first.days()) == 300
+    before = _files(first)
+
+    # One more day: only the buckets of its users are written again.
+    one_more = incremental.merge_ledger_batches(spark, sf0001, work, days_per_merge=1, max_merges=1)
+    day = one_more.days()[-1]
+    assert len(one_more.days()) == 301
+    raw = read_ledger_raw(spark, os.path.join(sf0001, "ledger_raw.parquet"))
+    buckets = raw.where(utc_day(F.col("recorded_at")) == day).select(incremental.user_bucket()).distinct().collect()
+    after = _files(one_more)
+    assert {b for b in after if after[b] != before.get(b)} == {f"bucket={r[0]}" for r in buckets}
+    assert len(buckets) < len(after)
+
+    # A merge that stops between writing rows and recording its days is repeated.
+    with monkeypatch.context() as stopped:
+        create = spark.createDataFrame
+
+        def no_record(data, schema=None, *args, **kwargs):
+            if schema == "day date":
+                raise InterruptedError
+            return create(data, schema, *args, **kwargs)
+
+        stopped.setattr(spark, "createDataFrame", no_record)
+        with pytest.raises(InterruptedError):
+            incremental.merge_ledger_batches(spark, sf0001, work, days_per_merge=100)
+    assert len(one_more.days()) == 301
+    table = incremental.merge_ledger_batches(spark, sf0001, work, days_per_merge=250)
     assert_same(table.read(), batch.ledger_cleaning(spark, sf0001).toPandas(), ["txn_id"])
-    versions = len(table.committed())
-    again = incremental.merge_ledger_batches(spark, sf0001, work, days_per_pass=31)
-    assert len(again.committed()) == versions
+    files = _files(table)
+    assert _files(incremental.merge_ledger_batches(spark, sf0001, work)) == files
 
 
-def test_incremental_monthly_totals(spark, sf0001):
-    work = tempfile.mkdtemp(prefix="run-")
-    incremental.merge_monthly_batches(spark, sf0001, work, days_per_pass=61, max_passes=2)
-    table = incremental.merge_monthly_batches(spark, sf0001, work, days_per_pass=61)
-    assert_same(table.read(), batch.monthly_totals(spark, sf0001).toPandas(), ["user_id", "year_month"])
+def test_incremental_monthly_totals(spark, data_dir):
+    for folder in ("sf0.001", "odd"):
+        base, work = os.path.join(data_dir, folder), tempfile.mkdtemp(prefix="run-")
+        incremental.merge_monthly_batches(spark, base, work, days_per_merge=200, max_merges=2)
+        table = incremental.merge_monthly_batches(spark, base, work, days_per_merge=300)
+        assert_same(table.read(), batch.monthly_totals(spark, base).toPandas(), ["user_id", "year_month"])
 
 
 def _split_arrivals(spark, base_dir, out_dir):
