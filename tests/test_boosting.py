@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import boosting
 from ledgerlens.operators.boosting import fit_together, predict_together
 from ledgerlens.plans import batch
 
@@ -39,6 +40,31 @@ def test_a_label_learns_the_same_alone(spark):
         fit_together(rows.limit(0), ["a"], ["y"])
 
 
+def test_rows_of_many_blocks_teach_the_same(spark, monkeypatch):
+    rows = planted(spark)
+    one = fit_together(rows, ["a", "b"], ["y"], trees=8, rate=0.3, depth=4)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 1_000)
+    many = fit_together(rows, ["a", "b"], ["y"], trees=8, rate=0.3, depth=4)
+    x = np.array([(a, b) for a in range(10) for b in np.arange(20) / 20], float)
+    assert np.allclose(one.predict(x), many.predict(x), atol=1e-6)
+
+
+def test_one_block_needs_few_jobs(spark):
+    rows = planted(spark, 500)
+    spark.sparkContext.setJobGroup("one-block", "trees of one block")
+    fit_together(rows, ["a", "b"], ["y"], trees=30, depth=3)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("one-block")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) < 12
+
+
+def test_log_loss_learns_probabilities(spark):
+    rows = planted(spark).withColumn("often", (F.col("a") * 1.0 > F.col("id") % 10).cast("int"))
+    model = boosting.fit(rows, ["a", "b"], ["often"], boosting.Settings(60, 0.2, 3, rows=0.9, logistic=True))
+    x = np.array([(a, 0.5) for a in range(10)], float)
+    assert np.abs(1 / (1 + np.exp(-model.predict(x)[:, 0])) - np.arange(10) / 10).max() < 0.12
+
+
 def test_every_test_row_gets_a_forecast_for_every_category(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     found = batch.category_spend_models(spark, base).toPandas()
