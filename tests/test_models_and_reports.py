@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 import tempfile
+import threading
 
 import numpy as np
 import pytest
@@ -107,6 +108,19 @@ def test_kmeans_recovers_separated_groups(spark):
         assert {out[f"g{g}_{i}"] for i in range(8)} == {g}
 
 
+def test_persona_restarts_run_side_by_side(spark, monkeypatch):
+    fit, together = personas.KMeans.fit, threading.Barrier(2, timeout=30)
+
+    def met(self, data):
+        together.wait()
+        return fit(self, data)
+
+    monkeypatch.setattr(personas.KMeans, "fit", met)
+    vec = spark.createDataFrame([(f"u{i}", float(i // 4 * 10 + i % 4)) for i in range(8)], "user_id string, total_spending_mean double")
+    out = {r["user_id"]: r["persona_cluster"] for r in personas.persona_clusters(vec, k=2, restarts=2).collect()}
+    assert [out[f"u{i}"] for i in range(8)] == [0] * 4 + [1] * 4
+
+
 def test_standardize_uses_population_std(spark):
     vec = spark.createDataFrame([("a", 1.0, 5.0), ("b", 3.0, 5.0)], "user_id string, x_mean double, y_max double")
     out = {r["user_id"]: (r["x_mean"], r["y_max"]) for r in personas.standardize(vec).collect()}
