@@ -121,6 +121,19 @@ def test_persona_restarts_run_side_by_side(spark, monkeypatch):
     assert [out[f"u{i}"] for i in range(8)] == [0] * 4 + [1] * 4
 
 
+def test_few_users_need_few_tasks(spark, monkeypatch):
+    fit, partitions = personas.KMeans.fit, []
+
+    def seen(self, data):
+        partitions.append(data.rdd.getNumPartitions())
+        return fit(self, data)
+
+    monkeypatch.setattr(personas.KMeans, "fit", seen)
+    vec = spark.createDataFrame([(f"u{i}", float(i // 4 * 10 + i % 4)) for i in range(8)], "user_id string, total_spending_mean double")
+    personas.persona_clusters(vec, k=2, restarts=1)
+    assert partitions == [1]
+
+
 def test_standardize_uses_population_std(spark):
     vec = spark.createDataFrame([("a", 1.0, 5.0), ("b", 3.0, 5.0)], "user_id string, x_mean double, y_max double")
     out = {r["user_id"]: (r["x_mean"], r["y_max"]) for r in personas.standardize(vec).collect()}
