@@ -53,6 +53,20 @@ def test_incremental_ledger_merge_resumes(spark, sf0001, monkeypatch):
     assert _files(incremental.merge_ledger_batches(spark, sf0001, work)) == files
 
 
+def test_a_backlog_is_parsed_once(spark, sf0001, monkeypatch):
+    parse, parsed = incremental.parse_records, []
+
+    def counted(raw):
+        parsed.append(raw)
+        return parse(raw)
+
+    monkeypatch.setattr(incremental, "parse_records", counted)
+    work = tempfile.mkdtemp(prefix="run-")
+    table = incremental.merge_monthly_batches(spark, sf0001, work, days_per_merge=100, max_merges=3)
+    assert len(table.days()) == 300
+    assert len(parsed) == 2  # an empty table for the schema, and the backlog
+
+
 def test_incremental_monthly_totals(spark, data_dir):
     for folder in ("sf0.001", "odd"):
         base, work = os.path.join(data_dir, folder), tempfile.mkdtemp(prefix="run-")
