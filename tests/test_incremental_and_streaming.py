@@ -67,6 +67,18 @@ def test_a_backlog_is_parsed_once(spark, sf0001, monkeypatch):
     assert len(parsed) == 2  # an empty table for the schema, and the backlog
 
 
+def test_merges_of_monthly_totals_read_sums_not_records(spark, sf0001, monkeypatch):
+    merge, sizes = incremental.MergedTable.merge, []
+
+    def measured(table, records, *rest):
+        sizes.append(records.count())
+        merge(table, records, *rest)
+
+    monkeypatch.setattr(incremental.MergedTable, "merge", measured)
+    incremental.merge_monthly_batches(spark, sf0001, tempfile.mkdtemp(prefix="run-"), days_per_merge=400)
+    assert max(sizes) < batch.ledger_cleaning(spark, sf0001).count() / 5
+
+
 def test_incremental_monthly_totals(spark, data_dir):
     for folder in ("sf0.001", "odd"):
         base, work = os.path.join(data_dir, folder), tempfile.mkdtemp(prefix="run-")
