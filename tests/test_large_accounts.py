@@ -1,9 +1,10 @@
 """Joins on users are split when one account holds most rows."""
 
 import pytest
+from ledgers import raw_rows
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import adjustment, anomalies
+from ledgerlens.operators import adjustment, anomalies, cleaning, encoding
 from ledgerlens.session import materialize
 
 SPLIT_EARLY = {
@@ -50,3 +51,17 @@ def test_amount_spikes_split_a_large_account(one_large_account):
 
 def test_month_sums_split_a_large_account(one_large_account):
     assert "skew=true" in _plan_after_running(adjustment.month_income_attach(one_large_account))
+
+
+def test_balances_are_summed_without_the_calendar_fields(spark, monkeypatch):
+    store, stored = encoding.materialize, []
+
+    def seen(df, name):
+        stored.append(set(df.columns))
+        return store(df, name)
+
+    monkeypatch.setattr(encoding, "materialize", seen)
+    days = [{"txn_id": i, "user_id": "u", "date": f"2024-02-0{i}", "amount": "5", "type": "income", "category": "Salary"} for i in (3, 1, 2)]
+    ledger = cleaning.clean_ledger(raw_rows(spark, days)).orderBy("txn_id").collect()
+    assert [(r.day, r.day_of_week, r.running_balance) for r in ledger] == [(1, "Thursday", 5), (2, "Friday", 10), (3, "Saturday", 15)]
+    assert stored and not stored[0] & {"year_month", "month", "day", "day_of_week", "is_weekend", "day_type"}
