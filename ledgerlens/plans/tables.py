@@ -75,13 +75,14 @@ class KeyedTable:
         """Write the next version: rows of ``upserts`` replace rows with the same key."""
         last = self.last_commit()
         version = (last["version"] if last else 0) + 1
-        current = self.read()
-        gone = upserts.select(*self.keys)
-        if remove is not None:
-            gone = gone.unionByName(remove.select(*self.keys))
-        gone = gone.distinct()
-        kept = current.join(gone, _key_match(current, gone, self.keys), "left_anti")
-        new = kept.unionByName(upserts.select(*[f.name for f in self.schema.fields]))
+        new = upserts.select(*[f.name for f in self.schema.fields])
+        if last:
+            current = self.read()
+            gone = upserts.select(*self.keys)
+            if remove is not None:
+                gone = gone.unionByName(remove.select(*self.keys))
+            gone = gone.distinct()
+            new = current.join(gone, _key_match(current, gone, self.keys), "left_anti").unionByName(new)
         new.write.mode("overwrite").parquet(f"{self.root}/v={version}")
         fs, p = _fs(self.spark, f"{self.root}/_commits/{version}")
         out = fs.create(p, True)

@@ -1,25 +1,23 @@
 """Streaming ingestion of the raw export into the cleaned ledger and running totals.
 
 Records arrive in any order and any lateness; nothing is dropped for being
-late (no watermark).  Duplicate groups -- records equal on every column but
-``txn_id`` and ``recorded_at`` -- are resolved by streaming state:
-
-* the ledger keeps, per group, the lowest ``txn_id`` seen so far
-  (``groupBy(group).agg(min(txn_id))`` in update mode), so a late duplicate
-  with a lower id replaces the earlier one;
-* daily and monthly totals count each group once
-  (``dropDuplicates(group)``): all records of a group carry the same date,
-  amount and type, so which one is kept does not change a total.
-
-Each micro-batch is merged into a keyed Parquet table by ``foreachBatch``;
-the checkpoint folder records progress and state, so a restart neither loses
-nor repeats records.  State grows with the number of distinct records, which
-is why a RocksDB state store is the right provider at cluster scale.
+late.  Duplicate groups -- records equal on every column but ``txn_id`` and
+``recorded_at`` -- are named by a digest, by which batches are compared:
+
+* the ledger keeps, per group, the lowest ``txn_id`` seen so far, so a late
+  duplicate with a lower id replaces the earlier one;
+* daily and monthly totals count each group once: all records of a group carry
+  the same date, amount and type, so which one is kept does not change a total.
+
+Each micro-batch is merged into a keyed Parquet table by ``foreachBatch``.  The
+checkpoint folder records which files were read, and the table's commits which
+batches and groups it holds, so a restart neither loses nor repeats records.
+Batches are ordinary jobs over Parquet: no record has to stay in a state store.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +33,7 @@ from ledgerlens.operators.cleaning import (
 from ledgerlens.operators.features import savings_level, savings_rate
 from ledgerlens.plans import store
 from ledgerlens.plans.tables import KeyedTable
+from ledgerlens.session import Scratch
 from ledgerlens.sources.tables import conform, normalize_columns, table_path
 
 STREAM_LEDGER_COLUMNS = [c for c in schemas.LEDGER_COLUMNS if c != "running_balance"]
@@ -69,13 +68,20 @@ def _ledger_schema(spark: SparkSession) -> T.StructType:
     return clean_ledger(empty, balance=False).schema
 
 
+def group_digest() -> Column:
+    """Names the duplicate group of a parsed record; a NULL differs from any value."""
+    return F.md5(F.to_json(F.struct(*[F.col(c).cast("string") for c in DUPLICATE_KEY])))
+
+
+def not_seen(rows: DataFrame, table: KeyedTable) -> DataFrame:
+    """The ``rows`` whose ``_group`` is in no batch that ``table`` holds; its commits name their groups' folders."""
+    seen = [c["seen"] for c in table.committed()]
+    return rows.join(rows.sparkSession.read.parquet(*seen).select("_group"), "_group", "left_anti") if seen else rows
+
+
 def ingest_ledger(stream: DataFrame, out_root: str, checkpoint: str) -> tuple[KeyedTable, KeyedTable]:
     """Run the ingest stream to the end of its input; returns (ledger table, quarantine table)."""
     spark = stream.sparkSession
-    parsed = parse_records(stream)
-    groups = parsed.groupBy(*DUPLICATE_KEY).agg(
-        F.min("txn_id").alias("txn_id"), F.min_by("recorded_at", "txn_id").alias("recorded_at")
-    )
     ledger_schema = T.StructType(_ledger_schema(spark).fields + [T.StructField("_group", T.StringType())])
     ledger = KeyedTable(spark, f"{out_root}/ledger", ledger_schema, ["_group"])
     quarantine_schema = T.StructType(
@@ -92,18 +98,26 @@ def ingest_ledger(stream: DataFrame, out_root: str, checkpoint: str) -> tuple[Ke
         done = ledger.last_commit()
         if done is not None and done.get("epoch", -1) >= epoch:
             return
-        rows = batch.withColumn(
-            "_group", F.to_json(F.struct(*[F.col(c).cast("string") for c in DUPLICATE_KEY]))
-        ).withColumn("reason", invalid_reason())
-        rows = rows.persist()
+        scratch = Scratch(spark)
+        kept = F.min("txn_id").alias("txn_id"), F.min_by("recorded_at", "txn_id").alias("recorded_at")
+        rows = parse_records(batch).groupBy(*DUPLICATE_KEY).agg(*kept)
+        rows = scratch.store(rows.withColumns({"_group": group_digest(), "reason": invalid_reason()}), "groups")
+
+        def lower(found: DataFrame, table: KeyedTable) -> DataFrame:
+            """Without the groups of which the table has a record with the same or a lower id."""
+            if table.last_commit() is None:
+                return found
+            known = table.read().select("_group", F.col("txn_id").alias("_known"))
+            return found.join(known, (found["_group"] == known["_group"]) & (known["_known"] <= found["txn_id"]), "left_anti")
+
         valid = add_calendar(normalize_sign(fill_defaults(rows.where(F.col("reason").isNull()))))
-        valid = valid.select(*STREAM_LEDGER_COLUMNS, "_group")
         bad = rows.where(F.col("reason").isNotNull()).select("txn_id", "user_id", "reason", "_group")
-        quarantine.commit(bad, {"epoch": epoch})
-        ledger.commit(valid, {"epoch": epoch})
-        rows.unpersist()
+        # After a stop between the two, the first one finds its rows there and adds none.
+        quarantine.commit(lower(bad, quarantine), {"epoch": epoch})
+        ledger.commit(lower(valid.select(*STREAM_LEDGER_COLUMNS, "_group"), ledger), {"epoch": epoch})
+        scratch.clear()
 
-    _run(groups.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    _run(stream.writeStream.foreachBatch(merge), checkpoint)
     return ledger, quarantine
 
 
