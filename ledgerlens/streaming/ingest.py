@@ -17,6 +17,8 @@ Batches are ordinary jobs over Parquet: no record has to stay in a state store.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -121,22 +123,26 @@ def ingest_ledger(stream: DataFrame, out_root: str, checkpoint: str) -> tuple[Ke
     return ledger, quarantine
 
 
-def _dedup_valid(stream: DataFrame) -> DataFrame:
-    parsed = parse_records(stream)
-    once = parsed.dropDuplicates(list(DUPLICATE_KEY))
-    return add_calendar(normalize_sign(fill_defaults(once.where(invalid_reason().isNull()))))
-
-
 def _sums(df: DataFrame, keys: list[str]) -> DataFrame:
     a = F.col("amount")
     return df.where(F.col("user_id").isNotNull()).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(a < 0, -a)).alias("spend"),
-        F.sum(F.when(a > 0, a)).alias("income"),
+        F.coalesce(F.sum(F.when(a < 0, -a)), F.lit(0)).alias("spend"),
+        F.coalesce(F.sum(F.when(a > 0, a)), F.lit(0)).alias("income"),
         F.count_if(a != 0).alias("nonzero"),
     )
 
 
+def _new_sums(batch: DataFrame, table: KeyedTable) -> tuple[DataFrame, str]:
+    """Sums by the table's keys over the batch's valid groups that are new to it, and the folder that names these groups."""
+    parsed = parse_records(batch)
+    valid = add_calendar(normalize_sign(fill_defaults(parsed.withColumn("_group", group_digest()).where(invalid_reason().isNull()))))
+    once = valid.select("_group", *table.keys, "amount").dropDuplicates(["_group"])
+    folder = f"{table.root}/_seen/{uuid.uuid4().hex[:12]}"
+    not_seen(once, table).write.parquet(folder)
+    return _sums(batch.sparkSession.read.parquet(folder), table.keys), folder
+
+
 DAILY_SCHEMA = T.StructType(
     [
         T.StructField("user_id", T.StringType()),
@@ -168,17 +174,16 @@ def daily_totals_stream(stream: DataFrame, out_root: str, checkpoint: str) -> Ke
         done = table.last_commit()
         if done is not None and done.get("epoch", -1) >= epoch:
             return
-        rows = batch.select(
-            "user_id",
-            "date",
-            F.col("n").alias("daily_transaction_count"),
-            F.coalesce("spend", zero).cast("decimal(28,2)").alias("daily_total_spending"),
-            F.coalesce("income", zero).cast("decimal(28,2)").alias("daily_total_income"),
+        new, seen = _new_sums(batch, table)
+        rows = new.join(table.read(), table.keys, "left").select(
+            *table.keys,
+            (F.col("n") + F.coalesce("daily_transaction_count", F.lit(0))).alias("daily_transaction_count"),
+            (F.col("spend") + F.coalesce("daily_total_spending", zero)).cast("decimal(28,2)").alias("daily_total_spending"),
+            (F.col("income") + F.coalesce("daily_total_income", zero)).cast("decimal(28,2)").alias("daily_total_income"),
         )
-        table.commit(rows, {"epoch": epoch})
+        table.commit(rows, {"epoch": epoch, "seen": seen})
 
-    sums = _sums(_dedup_valid(stream), ["user_id", "date"])
-    _run(sums.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    _run(stream.writeStream.foreachBatch(merge), checkpoint)
     return table
 
 
@@ -192,18 +197,17 @@ def monthly_totals_stream(stream: DataFrame, out_root: str, checkpoint: str) ->
         done = table.last_commit()
         if done is not None and done.get("epoch", -1) >= epoch:
             return
-        rows = batch.where(F.col("nonzero") > 0).select(
-            "user_id",
-            "year_month",
-            F.coalesce("spend", zero).cast("decimal(28,2)").alias("total_spending"),
-            F.coalesce("income", zero).cast("decimal(28,2)").alias("total_income"),
+        new, seen = _new_sums(batch, table)
+        rows = new.where(F.col("nonzero") > 0).join(table.read(), table.keys, "left").select(
+            *table.keys,
+            (F.col("spend") + F.coalesce("total_spending", zero)).cast("decimal(28,2)").alias("total_spending"),
+            (F.col("income") + F.coalesce("total_income", zero)).cast("decimal(28,2)").alias("total_income"),
         )
         rate = savings_rate(F.col("total_income"), F.col("total_spending"))
         rows = rows.withColumn("savings_rate", rate).withColumn("savings_level", savings_level(F.col("savings_rate")))
-        table.commit(rows, {"epoch": epoch})
+        table.commit(rows, {"epoch": epoch, "seen": seen})
 
-    sums = _sums(_dedup_valid(stream), ["user_id", "year_month"])
-    _run(sums.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    _run(stream.writeStream.foreachBatch(merge), checkpoint)
     return table
 
 
