@@ -17,9 +17,8 @@ from ledgerlens.operators.cleaning import DUPLICATE_KEY, LEDGER_CTES, fill_defau
 from ledgerlens.operators.encoding import running_sums
 from ledgerlens.plans import store
 from ledgerlens.plans.tables import KeyedTable
-from ledgerlens.session import materialize
 from ledgerlens.sources.tables import table_path
-from ledgerlens.streaming.ingest import _run, stream_table
+from ledgerlens.streaming.ingest import _run, group_digest, not_seen, stream_table
 
 SUMS = {"n": "bigint", "total": "decimal(38,0)", "squares": "decimal(38,0)"}
 STATE = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("n", T.LongType()), *(T.StructField(c, T.DecimalType(38, 0)) for c in ("total", "squares"))])
@@ -64,8 +63,11 @@ def spike_alerts(stream: DataFrame, out_root: str, checkpoint: str, limit: float
             return
         order = F.struct(F.unix_micros("first.recorded_at"), "first.txn_id")
         last = done and done["last"]
-        arrived = batch.where(order > F.struct(*(F.lit(x).cast("bigint") for x in last))) if last else batch
-        arrived = materialize(arrived.select(*DUPLICATE_KEY, "first", order.alias("order")), "arrived")
+        groups = parse_records(batch).groupBy(*DUPLICATE_KEY).agg(first).withColumns({"order": order, "_group": group_digest()})
+        arrived = groups.where(F.col("order") > F.struct(*(F.lit(x).cast("bigint") for x in last))) if last else groups
+        seen = f"{out_root}/seen/{epoch}-{uuid.uuid4().hex[:12]}"
+        not_seen(arrived, state).write.parquet(seen)
+        arrived = spark.read.parquet(seen).drop("_group")
         latest = arrived.agg(F.max("order")).first()[0]
         valid = normalize_sign(fill_defaults(arrived.select("*", "first.*").where(invalid_reason().isNull())))
         cents = (F.col("amount") * 100).cast("decimal(38,0)")
@@ -79,10 +81,9 @@ def spike_alerts(stream: DataFrame, out_root: str, checkpoint: str, limit: float
         alerts.where(F.abs("z_score") > limit).select(*ALERTS.names).write.parquet(folder)
         more = spent.groupBy("user_id").agg(*(F.sum(c).cast(SUMS[k]).alias(k) for k, c in columns.items()))
         merged = more.join(known, "user_id", "left").select("user_id", *((F.col(c) + F.coalesce(f"_{c}_known", F.lit(0))).cast(kind).alias(c) for c, kind in SUMS.items()))
-        state.commit(merged, {"epoch": epoch, "last": list(latest) if latest else last, "alerts": folder})
+        state.commit(merged, {"epoch": epoch, "last": list(latest) if latest else last, "alerts": folder, "seen": seen})
 
-    groups = parse_records(stream).groupBy(*DUPLICATE_KEY).agg(first)
-    _run(groups.writeStream.outputMode("update").foreachBatch(judge), checkpoint)
+    _run(stream.writeStream.foreachBatch(judge), checkpoint)
     found = [c["alerts"] for c in state.committed()]
     return spark.read.schema(ALERTS).parquet(*found) if found else spark.createDataFrame([], ALERTS)
 

@@ -171,7 +171,7 @@ def test_alerts_are_the_same_however_the_stream_is_cut(spark, sf0001):
     assert_same(cut, whole.toPandas(), ["txn_id"])
 
 
-@pytest.mark.parametrize("run", [ingest.streaming_ledger_ingest, ingest.streaming_daily_totals])
+@pytest.mark.parametrize("run", [ingest.streaming_ledger_ingest, ingest.streaming_daily_totals, alerts.streaming_spike_alerts])
 def test_streams_hold_no_records_in_a_state_store(spark, sf0001, run):
     work = tempfile.mkdtemp(prefix="run-")
     assert run(spark, sf0001, work).count() > 0
