@@ -65,3 +65,14 @@ def test_balances_are_summed_without_the_calendar_fields(spark, monkeypatch):
     ledger = cleaning.clean_ledger(raw_rows(spark, days)).orderBy("txn_id").collect()
     assert [(r.day, r.day_of_week, r.running_balance) for r in ledger] == [(1, "Thursday", 5), (2, "Friday", 10), (3, "Saturday", 15)]
     assert stored and not stored[0] & {"year_month", "month", "day", "day_of_week", "is_weekend", "day_type"}
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cleaning_deals_records_once_in_ranges_of_users_and_days(spark):
+    day = {"user_id": "u", "date": "2024-02-01", "type": "income", "category": "Salary"}
+    ledger = cleaning.clean_ledger(raw_rows(spark, [{**day, "txn_id": i, "amount": a} for i, a in ((2, "5"), (1, "5.00"), (3, "6"))]), balance=False)
+    assert _plan(ledger).count("Exchange ") == _plan(ledger).count("Exchange rangepartitioning(user_id") == 1
+    assert sorted(r.txn_id for r in ledger.collect()) == [1, 3]
