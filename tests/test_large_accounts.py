@@ -4,7 +4,7 @@ import pytest
 from ledgers import raw_rows
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import adjustment, anomalies, cleaning, encoding
+from ledgerlens.operators import adjustment, anomalies, cleaning, encoding, features
 from ledgerlens.session import materialize
 
 SPLIT_EARLY = {
@@ -76,3 +76,8 @@ def test_cleaning_deals_records_once_in_ranges_of_users_and_days(spark):
     ledger = cleaning.clean_ledger(raw_rows(spark, [{**day, "txn_id": i, "amount": a} for i, a in ((2, "5"), (1, "5.00"), (3, "6"))]), balance=False)
     assert _plan(ledger).count("Exchange ") == _plan(ledger).count("Exchange rangepartitioning(user_id") == 1
     assert sorted(r.txn_id for r in ledger.collect()) == [1, 3]
+
+
+def test_monthly_features_sum_merchants_once(one_large_account):
+    ledger = one_large_account.select("*", F.lit("shop").alias("merchant"), F.lit("Cash").alias("payment_mode"))
+    assert _plan(features.monthly_features(ledger)).count("FileScan") == 2
